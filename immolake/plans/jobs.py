@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators import conform, market, star
+from immolake.operators import conform, fields, incremental, market, quality, star
+from immolake.profiles import PROFILES
 from immolake.session import scratch_path
+from immolake.sources import files
 from immolake.sources import warehouse as W
 from immolake.sources.tables import read_table
 
@@ -101,7 +103,8 @@ def clean_b(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both sources' clean rows in one table, source A first."""
-    return conform.union_sources(clean_a(spark, tables_dir), clean_b(spark, tables_dir))
+    both = conform.union_sources(clean_a(spark, tables_dir), clean_b(spark, tables_dir))
+    return both.select("batch_file", "url", "price", "city", "neighborhood", "type", "year", "month", "source")
 
 
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,3 +162,150 @@ def load_star(spark: SparkSession, tables_dir: str, warehouse: str | None = None
     """Load the stored clean listings into a warehouse seeded from the stored star schema."""
     wh = _warehouse(spark, tables_dir, warehouse)
     return star.load_star(spark, _t(spark, tables_dir, "clean_listings"), wh)
+
+
+# ---- cleaning rules, field by field ---------------------------------------------
+
+def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, tables_dir, "listings_a_raw"), _t(spark, tables_dir, "listings_b_raw")
+
+
+def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer price from the price text of both sources."""
+    return fields.parse_prices(*_raw(spark, tables_dir))
+
+
+def parse_rooms_areas_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer rooms, areas and floor of both sources."""
+    return fields.parse_rooms_areas_floor(*_raw(spark, tables_dir))
+
+
+def monthly_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly building fee of both sources."""
+    return fields.monthly_fee(*_raw(spark, tables_dir))
+
+
+def classify_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical property type of both sources."""
+    return fields.classify_type(*_raw(spark, tables_dir))
+
+
+def amenity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten amenity flags of both sources."""
+    return fields.amenity_flags(*_raw(spark, tables_dir))
+
+
+def batch_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrape year and month of each source-B batch file."""
+    return fields.batch_year_month(_t(spark, tables_dir, "listings_b_raw"))
+
+
+def resolve_relative_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Absolute posting time of source-A listings."""
+    return fields.resolve_relative_time(_t(spark, tables_dir, "listings_a_raw"))
+
+
+def clean_source_a(spark: SparkSession, tables_dir: str, clean_root: str | None = None) -> DataFrame:
+    """Clean every source-A listing and write one clean folder per raw batch."""
+    root = clean_root or scratch_path(spark, "clean")
+    path = files.write_clean_batches(clean_a(spark, tables_dir), root, "avito")
+    return files.read_clean_batches(spark, path)
+
+
+def clean_source_b(spark: SparkSession, tables_dir: str, clean_root: str | None = None) -> DataFrame:
+    """Clean source-B listings and write one clean folder per raw batch."""
+    root = clean_root or scratch_path(spark, "clean")
+    path = files.write_clean_batches(clean_b(spark, tables_dir), root, "yakeey")
+    return files.read_clean_batches(spark, path)
+
+
+def export_clean_csv(spark: SparkSession, tables_dir: str, batch_file: str | None = None, export_root: str | None = None) -> DataFrame:
+    """Export stored clean batches (one, or all) as headed CSV; returns the rows read back."""
+    clean = _t(spark, tables_dir, "clean_listings")
+    if batch_file is not None:
+        clean = clean.where(F.col("batch_file") == batch_file)
+    root = export_root or scratch_path(spark, "export")
+    files.export_clean_csv(clean, root)
+    back = files.read_clean_csv(spark, f"{root}/_source=*/_batch=*")
+    return back.select("url", "price", "monthly_syndicate_price", "city", "neighborhood", "type", "year", "month", "source")
+
+
+# ---- validation, constraints, incremental collection ------------------------------
+
+def require_fields(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Split raw listings of both sources into accepted and rejected (with a reason).
+
+    Accepted rows go to ``<out>/accepted/<source>``, rejected ones with their
+    reason to ``<out>/rejected/<source>``; returns every row with its reason.
+    """
+    root = out_root or scratch_path(spark, "validated")
+    for profile in PROFILES.values():
+        checked = quality.require_fields(_t(spark, tables_dir, profile.raw_table), profile)
+        checked = checked.withColumn("source", F.lit(profile.name))
+        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/accepted/{profile.name}")
+        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejected/{profile.name}")
+    accepted = spark.read.parquet(f"{root}/accepted/*").withColumn("reason", F.lit(None).cast("string"))
+    rejected = spark.read.parquet(f"{root}/rejected/*")
+    cols = ["source", "batch_file", "url", "reason"]
+    return accepted.select(*cols).unionByName(rejected.select(*cols))
+
+
+def _star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {t: _t(spark, tables_dir, t) for t in W.STAR_TABLES}
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_not_null(_star_tables(spark, tables_dir))
+
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_primary_key(_star_tables(spark, tables_dir))
+
+
+def check_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_ranges(_t(spark, tables_dir, "property_facts"), _t(spark, tables_dir, "date_dim"))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, tables_dir, "property_facts"), _dims(spark, tables_dir))
+
+
+def batch_high_water_mark(spark: SparkSession, tables_dir: str, before: str | None = None) -> DataFrame:
+    """Latest source-A batch time before ``before`` (all batches if None)."""
+    return incremental.batch_high_water_mark(_t(spark, tables_dir, "listings_a_raw"), before)
+
+
+def seen_references(spark: SparkSession, tables_dir: str, before: str | None = None) -> DataFrame:
+    """Source-B references of batches before ``before`` (all batches if None)."""
+    return incremental.seen_references(_t(spark, tables_dir, "listings_b_raw"), before)
+
+
+def delta_by_time(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
+    """Source-A rows at or after their batch's high-water mark (one batch, or every batch)."""
+    out = incremental.delta_by_time(_t(spark, tables_dir, "listings_a_raw"), batch)
+    return out.select("batch_file", "url", "price", "city", "fetched_at", "date_time")
+
+
+def delta_by_reference(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
+    """Source-B rows whose reference is new (one batch, or every batch against its history)."""
+    out = incremental.delta_by_reference(_t(spark, tables_dir, "listings_b_raw"), batch)
+    return out.select("batch_file", "url", "reference", "price", "city", "fetched_at")
+
+
+def ingest_listings(spark: SparkSession, tables_dir: str, batch_file: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Validate, date and delta-filter raw listings of both sources.
+
+    Accepted rows are written as raw batches under ``<out>/raw/<source>``
+    (JSON Lines, one folder per batch), rejected rows with their reason under
+    ``<out>/rejected/<source>``.  An empty run writes nothing.
+    """
+    root = out_root or scratch_path(spark, "ingest")
+    results = []
+    for profile in PROFILES.values():
+        raw = _t(spark, tables_dir, profile.raw_table)
+        checked = incremental.ingest(raw, profile.name, batch_file)
+        accepted = checked.where("accepted").select(*profile.raw_schema.fieldNames())
+        files.write_raw_batches(accepted, f"{root}/raw", profile.name)
+        checked.where(~F.col("accepted")).write.mode("append").parquet(f"{root}/rejected/{profile.name}")
+        results.append(checked.select("batch_file", "url", "accepted", "reason", "date_time"))
+    return results[0].unionByName(results[1])
