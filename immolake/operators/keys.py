@@ -81,3 +81,17 @@ def number_rows(
     numbered = staged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
     ids = F.lit(base) + F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
     return numbered.withColumn(id_col, ids.cast("long")).drop("_tie", "_part", "_pos", "_first", "_offset")
+
+
+def rank_within(df: DataFrame, group: str, order: list[str | Column], rank_col: str = "rank") -> DataFrame:
+    """1-based row number inside each ``group`` value, in ``order``, without one task per group.
+
+    Rows are numbered globally in (group, order) with ``number_rows``; each
+    group's first number (one row per group, broadcast) turns that into a
+    rank inside the group.  A group holding most rows is still spread over
+    many range partitions.
+    """
+    numbered = number_rows(df, [group] + list(order), 0, id_col="_global")
+    firsts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
+    out = numbered.join(broadcast_if_small(firsts), group)
+    return out.withColumn(rank_col, (F.col("_global") - F.col("_start") + 1).cast("int")).drop("_global", "_start")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators import conform, fields, incremental, market, quality, star
+from immolake.operators import conform, fields, incremental, market, profiling, quality, star
 from immolake.profiles import PROFILES
 from immolake.session import scratch_path
 from immolake.sources import files
@@ -309,3 +309,53 @@ def ingest_listings(spark: SparkSession, tables_dir: str, batch_file: str | None
         checked.where(~F.col("accepted")).write.mode("append").parquet(f"{root}/rejected/{profile.name}")
         results.append(checked.select("batch_file", "url", "accepted", "reason", "date_time"))
     return results[0].unionByName(results[1])
+
+
+# ---- profiling ---------------------------------------------------------------------------
+
+def value_counts(spark: SparkSession, tables_dir: str, table: str = "listings_a_raw", columns: list[str] | None = None) -> DataFrame:
+    """Frequency and rank of each value of chosen columns of a raw table."""
+    cols = columns or list(profiling.DEFAULT_VALUE_COLUMNS[table])
+    return profiling.value_counts(_t(spark, tables_dir, table), cols)
+
+
+def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of the unit-stripped numeric fields of both sources."""
+    return profiling.numeric_summary(profiling.numeric_fields(*_raw(spark, tables_dir)))
+
+
+def null_counts(spark: SparkSession, tables_dir: str, table: str = "listings_a_raw") -> DataFrame:
+    """Missing values per column of one table."""
+    return profiling.null_counts(_t(spark, tables_dir, table))
+
+
+def attribute_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute keys of both sources with how many listings carry them."""
+    a, b = _raw(spark, tables_dir)
+    return profiling.attribute_keys(a, "avito").unionByName(profiling.attribute_keys(b, "yakeey"))
+
+
+def widen_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw listing with one column per discovered attribute key."""
+    a, b = _raw(spark, tables_dir)
+    return profiling.union_all([profiling.widen_attributes(a, "avito"), profiling.widen_attributes(b, "yakeey")])
+
+
+def equipment_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct equipment labels per source with counts and the flag each sets."""
+    a, b = _raw(spark, tables_dir)
+    return profiling.equipment_vocabulary(a, PROFILES["avito"]).unionByName(
+        profiling.equipment_vocabulary(b, PROFILES["yakeey"])
+    )
+
+
+def preview(spark: SparkSession, tables_dir: str, order: tuple[str, ...] = ("url", "batch_file")) -> DataFrame:
+    """First five stored clean listings in a chosen order."""
+    rows = profiling.preview(_t(spark, tables_dir, "clean_listings"), order)
+    return rows.select("batch_file", "url", "price", "city", "type", "year", "month", "source")
+
+
+def filter_by_value(spark: SparkSession, tables_dir: str, column: str = "city", value="Medinat Nour", mode: str = "eq") -> DataFrame:
+    """Stored clean listings selected by one profiling predicate."""
+    rows = profiling.filter_by_value(_t(spark, tables_dir, "clean_listings"), column, value, mode)
+    return rows.select("batch_file", "url", "price", "city", "neighborhood", "type", "source")
