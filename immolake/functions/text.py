@@ -59,3 +59,19 @@ def contains_any(labels: Column | str, wanted: tuple[str, ...]) -> Column:
     """True when the list holds any wanted label, False when not, NULL for a NULL list."""
     lits = [F.lit(w) for w in wanted]
     return F.exists(col_of(labels), lambda x: F.coalesce(x.isin(*lits), F.lit(False)))
+
+
+def last_per_key(pairs: Column | str) -> Column:
+    """Pairs with a repeated key reduced to the last one, kept in page order.
+
+    Done per row with higher-order functions, so no shuffle is needed.
+    """
+    pairs = col_of(pairs)
+    return F.filter(
+        pairs,
+        lambda p, i: ~F.exists(
+            F.slice(pairs, i + 2, F.greatest(F.size(pairs) - i - 1, F.lit(1))),
+            lambda q: q["key"].eqNullSafe(p["key"]),
+        )
+        | (i == F.size(pairs) - 1),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators import conform, fields, incremental, market, profiling, quality, star
+from immolake.operators import conform, extract, fields, incremental, market, profiling, quality, star
 from immolake.profiles import PROFILES
 from immolake.session import scratch_path
 from immolake.sources import files
@@ -359,3 +359,73 @@ def filter_by_value(spark: SparkSession, tables_dir: str, column: str = "city",
     """Stored clean listings selected by one profiling predicate."""
     rows = profiling.filter_by_value(_t(spark, tables_dir, "clean_listings"), column, value, mode)
     return rows.select("batch_file", "url", "price", "city", "neighborhood", "type", "source")
+
+
+# ---- extraction from stored pages ----------------------------------------------------
+
+def _parsed(spark: SparkSession, tables_dir: str, source: str | None = None, kind: str | None = None) -> DataFrame:
+    pages = _t(spark, tables_dir, "fetched_pages")
+    if source is not None:
+        pages = pages.where(F.col("source") == source)
+    if kind is not None:
+        pages = pages.where(F.col("page_kind") == kind)
+    return extract.parse_pages(pages)
+
+
+def extract_cards_a(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid listing cards of source-A result pages."""
+    return extract.cards_a(_parsed(spark, tables_dir, "avito", "result"))
+
+
+def extract_cards_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resale listing cards of source-B result pages."""
+    return extract.cards_b(_parsed(spark, tables_dir, "yakeey", "result"))
+
+
+def next_page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-page url of every stored result page."""
+    return extract.next_page_links(_parsed(spark, tables_dir, kind="result"))
+
+
+def detail_header_a(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.header_a(_parsed(spark, tables_dir, "avito", "detail"))
+
+
+def detail_header_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.header_b(_parsed(spark, tables_dir, "yakeey", "detail"))
+
+
+def detail_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.detail_attributes(_parsed(spark, tables_dir, kind="detail"))
+
+
+def detail_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.detail_equipment(_parsed(spark, tables_dir, kind="detail"))
+
+
+def page_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages whose markup does not fit the expected shape, with reasons."""
+    return extract.page_errors(_parsed(spark, tables_dir))
+
+
+def _extract_listings(spark: SparkSession, tables_dir: str, source: str, out_root: str | None) -> DataFrame:
+    from immolake.session import checkpoint_root
+
+    checkpoint_root(spark)
+    root = out_root or scratch_path(spark, "extracted")
+    # Parsed once; the reliable checkpoint keeps both uses of it from re-parsing.
+    parsed = _parsed(spark, tables_dir, source).checkpoint(eager=True)
+    extract.page_errors(parsed).write.mode("append").parquet(f"{root}/page_errors/{source}")
+    build = extract.listings_a if source == "avito" else extract.listings_b
+    files.write_raw_batches(build(parsed), f"{root}/raw", source)
+    return files.read_raw_batches(spark, f"{root}/raw/{source}", PROFILES[source].raw_schema)
+
+
+def extract_listings_a(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Source-A raw listings from stored pages, written as raw batches and read back."""
+    return _extract_listings(spark, tables_dir, "avito", out_root)
+
+
+def extract_listings_b(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Source-B raw listings from stored pages, written as raw batches and read back."""
+    return _extract_listings(spark, tables_dir, "yakeey", out_root)

@@ -55,11 +55,18 @@ def write_raw_batches(raw: DataFrame, root: str, source: str) -> str:
     return path
 
 
-def read_raw_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Raw JSON batches (JSON Lines or one multi-line array per file) with a declared schema."""
+def read_raw_batches(spark: SparkSession, path: str, schema, layout: str = "lines") -> DataFrame:
+    """Raw JSON batches with a declared schema.
+
+    ``layout="lines"`` reads JSON Lines (what ``write_raw_batches`` writes,
+    splittable); ``layout="array"`` reads one JSON array per file, the
+    crawler's export format, where each file is read whole by one task.
+    """
+    if layout not in ("lines", "array"):
+        raise ValueError("layout must be 'lines' or 'array'")
     return (
         spark.read.schema(schema)
-        .option("multiLine", True)
+        .option("multiLine", layout == "array")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
         .json(path)
         .select(*schema.fieldNames())
