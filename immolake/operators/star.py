@@ -101,7 +101,13 @@ def resolve_fact_keys(clean: DataFrame, dims: dict[str, DataFrame], stored_facts
     date_id, batch_file) and then the measures.
     """
     keyed = with_fact_keys(clean, dims)
-    order = list(FACT_KEY) + ["batch_file"] + list(schemas.MEASURE_COLUMNS) + list(schemas.FACT_FLAG_COLUMNS)
+    order = (
+        list(FACT_KEY)
+        + ["batch_file"]
+        + list(schemas.MEASURE_COLUMNS)
+        + list(schemas.FACT_FLAG_COLUMNS)
+        + ["location_id", "type_id"]
+    )
     numbered = number_rows(keyed, order, max_id(stored_facts))
     return numbered.select(*schemas.FACT_COLUMNS)
 
@@ -134,25 +140,56 @@ def new_facts(accepted: DataFrame, dims: dict[str, DataFrame], stored_facts: Dat
     return first.select(*FACT_KEY, *[F.col(f"_first.{c}").alias(c) for c in payload])
 
 
-def load_star(spark: SparkSession, clean: DataFrame, warehouse: str) -> DataFrame:
-    """Append clean listings to the warehouse; returns the appended facts.
+def append_dimensions(spark: SparkSession, accepted: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Append the new members of all four dimensions; returns the dimensions re-read.
 
-    Steps: reject rows breaking the constraints (written with a reason),
-    append new dimension members, re-read the dimensions, resolve fact keys,
-    skip stored observations and append the rest last.  Each append is guarded
-    by an anti join, so a rerun, or a rerun after a crash, adds nothing twice.
+    Stored rows are never rewritten, so stored ids never change.
     """
-    accepted, rejected = load_rejects(clean)
-    W.append(rejected, warehouse, W.REJECTED)
-
     dims = {t: W.read(spark, warehouse, t) for t in W.DIMENSIONS}
     for table, members in new_members(accepted, dims).items():
         W.append(members.select(*schemas.TABLES[table].fieldNames()), warehouse, table)
-    dims = {t: W.read(spark, warehouse, t) for t in W.DIMENSIONS}
+    return {t: W.read(spark, warehouse, t) for t in W.DIMENSIONS}
+
 
+def append_facts(spark: SparkSession, accepted: DataFrame, dims: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Append facts whose natural key is not stored yet; returns the appended rows.
+
+    ids continue from the stored maximum in (source_id, url, date_id) order.
+    """
     stored = W.read(spark, warehouse, W.FACTS)
     base = max_id(stored)
     facts = new_facts(accepted, dims, stored)
     numbered = number_rows(facts, list(FACT_KEY), base).select(*schemas.FACT_COLUMNS)
     W.append(numbered, warehouse, W.FACTS)
     return W.read(spark, warehouse, W.FACTS).where(F.col("id") > base)
+
+
+def load_star(spark: SparkSession, clean: DataFrame, warehouse: str) -> DataFrame:
+    """Append clean listings to the warehouse; returns the appended facts.
+
+    Steps: reject rows breaking the constraints (written with a reason),
+    append new dimension members, re-read the dimensions, resolve fact keys,
+    skip stored observations and append the rest last.  Each append is guarded
+    by an anti join, so a rerun, or a rerun after a crash, adds nothing twice.
+    """
+    accepted, rejected = load_rejects(clean)
+    W.append(rejected, warehouse, W.REJECTED)
+    dims = append_dimensions(spark, accepted, warehouse)
+    return append_facts(spark, accepted, dims, warehouse)
+
+
+def dimension_members(dims: dict[str, DataFrame]) -> DataFrame:
+    """Every member of the four dimensions as (dimension, id, natural key text)."""
+    date = dims["date_dim"].select(
+        F.lit("date").alias("dimension"),
+        F.col("id").cast("long").alias("id"),
+        F.format_string("%04d-%02d", "year", "month").alias("natural_key"),
+    )
+    source = dims["source_dim"].select(F.lit("source").alias("dimension"), "id", F.col("source").alias("natural_key"))
+    typ = dims["type_dim"].select(F.lit("type").alias("dimension"), "id", F.col("type").alias("natural_key"))
+    loc = dims["location_dim"].select(
+        F.lit("location").alias("dimension"),
+        "id",
+        F.concat_ws("|", F.col("city"), F.coalesce(F.col("neighborhood"), F.lit(""))).alias("natural_key"),
+    )
+    return date.unionByName(source).unionByName(typ).unionByName(loc)

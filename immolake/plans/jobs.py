@@ -429,3 +429,60 @@ def extract_listings_a(spark: SparkSession, tables_dir: str, out_root: str | Non
 def extract_listings_b(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Source-B raw listings from stored pages, written as raw batches and read back."""
     return _extract_listings(spark, tables_dir, "yakeey", out_root)
+
+
+def append_dimensions(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append new members of the stored clean listings to the dimension tables.
+
+    Returns every member of the four dimensions after the append.
+    """
+    wh = _warehouse(spark, tables_dir, warehouse)
+    accepted, _ = star.load_rejects(_t(spark, tables_dir, "clean_listings"))
+    return star.dimension_members(star.append_dimensions(spark, accepted, wh))
+
+
+def append_facts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append facts of the stored clean listings not stored yet; returns the appended facts.
+
+    New dimension members are appended first so every fact key resolves.
+    """
+    wh = _warehouse(spark, tables_dir, warehouse)
+    accepted, _ = star.load_rejects(_t(spark, tables_dir, "clean_listings"))
+    dims = star.append_dimensions(spark, accepted, wh)
+    return star.append_facts(spark, accepted, dims, wh)
+
+
+def select_daily_batches(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Raw batch files of a run date (all dates if None) with their raw and clean paths."""
+    frames = []
+    for profile in PROFILES.values():
+        batches = _t(spark, tables_dir, profile.raw_table).select("batch_file").distinct()
+        frames.append(batches.withColumn("source", F.lit(profile.name)))
+    return incremental.daily_batches(frames[0].unionByName(frames[1]), day)
+
+
+def latest_day(spark: SparkSession, tables_dir: str) -> str:
+    """The most recent run date among the raw batches of both sources."""
+    days = [
+        _t(spark, tables_dir, p.raw_table).select(F.substring("batch_file", 1, 10).alias("d")) for p in PROFILES.values()
+    ]
+    return days[0].unionByName(days[1]).agg(F.max("d")).first()[0]
+
+
+def daily_refresh(
+    spark: SparkSession, tables_dir: str, day: str | None = None, warehouse: str | None = None, clean_root: str | None = None
+) -> DataFrame:
+    """Clean one day's raw batches of both sources and load them; returns the appended facts.
+
+    ``day`` defaults to the latest run date present.  Other days' batches are
+    untouched; running the same day again appends nothing.
+    """
+    day = day or latest_day(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir, warehouse)
+    root = clean_root or scratch_path(spark, "clean")
+    cleaned = []
+    for profile, clean in ((PROFILES["avito"], conform.clean_source_a), (PROFILES["yakeey"], conform.clean_source_b)):
+        raw = incremental.of_day(_t(spark, tables_dir, profile.raw_table), day)
+        path = files.write_clean_batches(clean(raw), root, profile.name)
+        cleaned.append(files.read_clean_batches(spark, path).where(F.col("batch_file").startswith(day)))
+    return star.load_star(spark, conform.union_sources(*cleaned), wh)
