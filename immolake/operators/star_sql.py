@@ -121,3 +121,7 @@ DAILY_REFRESH_SQL = load_sql(
     f"SELECT * FROM ({R.CLEAN_SOURCE_A_SQL}) WHERE starts_with(batch_file, {_LATEST_DAY}) "
     f"UNION ALL SELECT * FROM ({R.CLEAN_SOURCE_B_SQL}) WHERE starts_with(batch_file, {_LATEST_DAY})"
 )
+
+_ALL_RAW_CLEAN = f"SELECT * FROM ({R.CLEAN_SOURCE_A_SQL}) UNION ALL SELECT * FROM ({R.CLEAN_SOURCE_B_SQL})"
+# The facts one load of every cleaned raw row appends, without their ids.
+LOAD_ALL_RAW_WITHOUT_ID_SQL = f"SELECT * EXCLUDE (id) FROM ({load_sql(_ALL_RAW_CLEAN)})"
