@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators import conform, extract, fields, incremental, market, profiling, quality, star
+from immolake.operators import conform, enrich, extract, fields, incremental, market, profiling, quality, star
 from immolake.profiles import PROFILES
 from immolake.session import scratch_path
 from immolake.sources import files
@@ -486,3 +486,34 @@ def daily_refresh(
         path = files.write_clean_batches(clean(raw), root, profile.name)
         cleaned.append(files.read_clean_batches(spark, path).where(F.col("batch_file").startswith(day)))
     return star.load_star(spark, conform.union_sources(*cleaned), wh)
+
+
+# ---- enrichment ------------------------------------------------------------------------------
+
+def outlier_bounds(spark: SparkSession, tables_dir: str, lo: float = 1, hi: float = 99) -> DataFrame:
+    """Source-A listings outside the bounds learned from source B."""
+    return enrich.outlier_bounds(*_raw(spark, tables_dir), lo, hi)
+
+
+def fill_missing_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source-B listings with a missing city filled by the most common one."""
+    return enrich.fill_missing_city(_t(spark, tables_dir, "listings_b_raw"))
+
+
+def reconcile_place_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City spellings of both sources and the location dimension, grouped by comparison form."""
+    a, b = _raw(spark, tables_dir)
+    return enrich.reconcile_place_names(a, b, _t(spark, tables_dir, "location_dim"))
+
+
+def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price per m² learned from warehouse facts, predicted for the stored clean listings."""
+    model = enrich.price_model(
+        _t(spark, tables_dir, "property_facts"), _t(spark, tables_dir, "location_dim"), _t(spark, tables_dir, "type_dim")
+    )
+    return enrich.predict_price(model, _t(spark, tables_dir, "clean_listings"))
+
+
+def relisted_across_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source-A listings matching a source-B listing on place, rooms, area and price."""
+    return enrich.relisted_across_sources(_t(spark, tables_dir, "clean_listings"))
