@@ -43,9 +43,14 @@ def to_int(c: Column | str) -> Column:
 
 
 def attribute(attributes: Column | str, key: str) -> Column:
-    """Value of the last ``(key, value)`` pair whose key equals ``key`` exactly."""
-    pairs = F.filter(col_of(attributes), lambda p: p["key"] == F.lit(key))
-    return F.try_element_at(pairs, F.lit(-1))["value"]
+    """Value of the last ``(key, value)`` pair whose key equals ``key`` exactly.
+
+    Built from ``array_position`` over the reversed key array, which compiles
+    into whole-stage code (a lambda-based ``filter`` would be interpreted).
+    """
+    attrs = col_of(attributes)
+    from_end = F.array_position(F.reverse(attrs.getField("key")), F.lit(key))
+    return F.when(from_end > 0, F.try_element_at(F.reverse(attrs.getField("value")), from_end.cast("int")))
 
 
 def is_empty(c: Column, dtype: str) -> Column:
@@ -57,8 +62,9 @@ def is_empty(c: Column, dtype: str) -> Column:
 
 def contains_any(labels: Column | str, wanted: tuple[str, ...]) -> Column:
     """True when the list holds any wanted label, False when not, NULL for a NULL list."""
-    lits = [F.lit(w) for w in wanted]
-    return F.exists(col_of(labels), lambda x: F.coalesce(x.isin(*lits), F.lit(False)))
+    labels = col_of(labels)
+    hit = F.arrays_overlap(labels, F.array(*[F.lit(w) for w in wanted]))
+    return F.when(labels.isNotNull(), F.coalesce(hit, F.lit(False)))
 
 
 def last_per_key(pairs: Column | str) -> Column:

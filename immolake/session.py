@@ -22,6 +22,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "immol
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Generated methods above the JIT's 8000-byte limit would run interpreted;
+        # such stages fall back to split projections instead.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
 

@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from immolake import schemas
 
 
+def clustered(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows of a partitioned write by its partition columns.
+
+    The ``rebalance`` hint lets adaptive execution coalesce small partitions
+    and split a skewed one (a batch holding a large share of rows) over
+    several tasks, so each batch folder gets few, well-sized files.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def source_root(root: str, source: str) -> str:
     return f"{root.rstrip('/')}/{source}"
 
@@ -26,7 +36,8 @@ def write_clean_batches(clean: DataFrame, root: str, source: str) -> str:
     """Write clean rows as one Parquet folder per raw batch, replacing those batches."""
     path = source_root(root, source)
     (
-        clean.write.mode("overwrite")
+        clustered(clean, "batch_file")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_file")
         .parquet(path)
@@ -45,7 +56,8 @@ def write_raw_batches(raw: DataFrame, root: str, source: str) -> str:
     """
     path = source_root(root, source)
     (
-        raw.write.mode("overwrite")
+        clustered(raw, "batch_file")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
@@ -85,7 +97,8 @@ def export_clean_csv(clean: DataFrame, root: str) -> str:
         batch_name(F.col("batch_file")).alias("_batch"),
     )
     (
-        out.write.mode("overwrite")
+        clustered(out, "_source", "_batch")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("encoding", "UTF-8")

@@ -29,9 +29,10 @@ def read(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
 
 def append(df: DataFrame, warehouse: str, table: str) -> None:
     """Append rows to a warehouse table; facts are partitioned by month."""
-    writer = df.write.mode("append")
     if table == FACTS:
-        writer = writer.partitionBy("date_id")
+        writer = df.hint("rebalance", "date_id").write.mode("append").partitionBy("date_id")
+    else:
+        writer = df.write.mode("append")
     writer.parquet(path(warehouse, table))
 
 
