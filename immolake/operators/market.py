@@ -316,3 +316,95 @@ def approx_price_quantiles(facts: DataFrame, location_dim: DataFrame, accuracy:
     return agg.select(
         "city", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     )
+
+
+def months_between_ids(first: str, last: str) -> F.Column:
+    """Whole months between two ``YYYYMM`` date ids."""
+    def months(c):
+        return (F.col(c) / 100).cast("int") * 12 + F.col(c) % 100
+
+    return months(last) - months(first)
+
+
+def listing_lifetime(facts: DataFrame, location_dim: DataFrame, source_dim: DataFrame) -> DataFrame:
+    """Time on market: months between a listing's first and last observation, per source and city.
+
+    A listing is (source_id, url); its city is the one of its first observation
+    (smallest location id in that month).  One aggregation per listing, then
+    one per (source, city).
+    """
+    sources = broadcast_if_small(source_dim.select(F.col("id").alias("source_id"), "source"))
+    loc = _locations(location_dim).select("location_id", "city")
+    known = facts.select("source_id", "url", "date_id", "location_id").join(loc, "location_id").join(sources, "source_id")
+    per_listing = known.groupBy("source_id", "url").agg(
+        F.min(F.struct("date_id", "location_id")).alias("first"), F.max("date_id").alias("last_date_id")
+    )
+    spans = per_listing.select(
+        "source_id",
+        F.col("first.location_id").alias("location_id"),
+        months_between_ids("first.date_id", "last_date_id").alias("months"),
+    )
+    return (
+        spans.join(loc, "location_id")
+        .join(sources, "source_id")
+        .groupBy("source", "city")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.avg("months").alias("avg_months_on_market"),
+            F.max("months").alias("max_months_on_market"),
+            F.count_if(F.col("months") > 0).alias("relisted_later"),
+        )
+    )
+
+
+LISTING_LIFETIME_SQL = """
+WITH k AS (
+  SELECT f.source_id, s.source, f.url, f.date_id, f.location_id
+  FROM property_facts f JOIN location_dim l ON f.location_id = l.id JOIN source_dim s ON f.source_id = s.id
+), p AS (
+  SELECT source_id, source, url, min(date_id) AS first_id, max(date_id) AS last_id FROM k GROUP BY ALL
+), fl AS (
+  SELECT p.source, p.url, (p.last_id // 100) * 12 + p.last_id % 100 - ((p.first_id // 100) * 12 + p.first_id % 100) AS months,
+         min(k.location_id) AS location_id
+  FROM p JOIN k ON k.source_id = p.source_id AND k.url = p.url AND k.date_id = p.first_id GROUP BY ALL
+)
+SELECT fl.source, l.city, count(*) AS listings, avg(months) AS avg_months_on_market,
+       CAST(max(months) AS INTEGER) AS max_months_on_market, count(*) FILTER (WHERE months > 0) AS relisted_later
+FROM fl JOIN location_dim l ON fl.location_id = l.id
+GROUP BY ALL
+"""
+
+# Floor bands for pricing: ground floor, low, middle and high floors.
+FLOOR_BANDS = ((0, 0, "ground"), (1, 2, "1-2"), (3, 5, "3-5"), (6, None, "6+"))
+
+
+def floor_band(floor: str = "floor") -> F.Column:
+    band = F.lit(None).cast("string")
+    for lo, hi, name in reversed(FLOOR_BANDS):
+        cond = F.col(floor) >= lo if hi is None else F.col(floor).between(lo, hi)
+        band = F.when(cond, F.lit(name)).otherwise(band)
+    return band
+
+
+def price_per_m2_by_floor(facts: DataFrame, location_dim: DataFrame) -> DataFrame:
+    """Mean price per m² by city and floor band (facts with a known, non-negative floor)."""
+    rows = (
+        facts.select("location_id", floor_band().alias("floor_band"), price_per_m2().alias("v"))
+        .where(F.col("v").isNotNull() & F.col("floor_band").isNotNull())
+        .join(_locations(location_dim), "location_id")
+    )
+    return rows.groupBy("city", "floor_band").agg(
+        F.count(F.lit(1)).alias("observations"), F.avg("v").alias("avg_price_per_m2")
+    )
+
+
+PRICE_PER_M2_BY_FLOOR_SQL = """
+WITH v AS (
+  SELECT l.city, CASE WHEN f.floor = 0 THEN 'ground' WHEN f.floor BETWEEN 1 AND 2 THEN '1-2'
+                      WHEN f.floor BETWEEN 3 AND 5 THEN '3-5' WHEN f.floor >= 6 THEN '6+' END AS floor_band,
+         f.price::DOUBLE / f.total_area AS v
+  FROM property_facts f JOIN location_dim l ON f.location_id = l.id
+  WHERE f.price IS NOT NULL AND f.total_area > 0
+)
+SELECT city, floor_band, count(*) AS observations, avg(v) AS avg_price_per_m2 FROM v WHERE floor_band IS NOT NULL GROUP BY ALL
+"""

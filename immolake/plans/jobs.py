@@ -517,3 +517,15 @@ def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relisted_across_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source-A listings matching a source-B listing on place, rooms, area and price."""
     return enrich.relisted_across_sources(_t(spark, tables_dir, "clean_listings"))
+
+
+def listing_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months on market per source and city, from first and last observation."""
+    return market.listing_lifetime(
+        _t(spark, tables_dir, "property_facts"), _t(spark, tables_dir, "location_dim"), _t(spark, tables_dir, "source_dim")
+    )
+
+
+def price_per_m2_by_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per m² by city and floor band."""
+    return market.price_per_m2_by_floor(_t(spark, tables_dir, "property_facts"), _t(spark, tables_dir, "location_dim"))
