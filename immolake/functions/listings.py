@@ -101,7 +101,8 @@ def relative_time(time: Column | str = "time", anchor: Column | str = "fetched_a
     """Absolute posting time from a relative age, anchored at the fetch time.
 
     Returns ``fetched_at`` minus the age, truncated to the minute, as
-    TIMESTAMP_NTZ; NULL when the text does not start with a known age.
+    TIMESTAMP_NTZ; NULL when the text does not start with a known age.  The
+    result does not depend on the session time zone.
     """
     time = col_of(time)
     n = F.regexp_extract(time, RELATIVE_AGE, 1).try_cast("long")
@@ -111,8 +112,11 @@ def relative_time(time: Column | str = "time", anchor: Column | str = "fetched_a
         per_unit = F.when(unit.startswith(prefix), F.lit(seconds)).otherwise(per_unit)
     age_seconds = F.try_multiply(n, per_unit)
     shifted = F.try_subtract(col_of(anchor), F.make_dt_interval(secs=age_seconds.try_cast("decimal(18,6)")))
-    minute = F.date_format(shifted, "yyyy-MM-dd HH:mm")
-    return F.when(time.rlike(RELATIVE_AGE), F.to_timestamp_ntz(minute, F.lit("yyyy-MM-dd HH:mm")))
+    # Truncated to the minute from its parts: no session time zone is involved.
+    minute = F.try_make_timestamp_ntz(
+        F.year(shifted), F.month(shifted), F.dayofmonth(shifted), F.hour(shifted), F.minute(shifted), F.lit(0)
+    )
+    return F.when(time.rlike(RELATIVE_AGE), minute)
 
 
 # ---- source B ---------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from immolake.functions import listings as L
 from immolake.operators.keys import broadcast_if_small
+from immolake.operators.quantiles import exact_percentiles
 
 OUTLIER_FIELDS = ("n_bedrooms", "total_area", "price")
 
@@ -35,11 +36,11 @@ def _parsed_b(raw_b: DataFrame) -> DataFrame:
 def learned_bounds(raw_b: DataFrame, lo: float = 1, hi: float = 99) -> dict[str, tuple[float | None, float | None]]:
     """Per field, source B's ``lo``-th and ``hi``-th percentiles (linear interpolation)."""
     b = _parsed_b(raw_b)
-    aggs = []
-    for f in OUTLIER_FIELDS:
-        aggs.append(F.percentile(F.col(f).cast("double"), [lo / 100.0, hi / 100.0]).alias(f))
-    row = b.agg(*aggs).first()
-    return {f: (row[f][0], row[f][1]) if row[f] is not None else (None, None) for f in OUTLIER_FIELDS}
+    cols = list(OUTLIER_FIELDS)
+    long = b.select(*[F.col(c).cast("double") for c in cols]).unpivot([], cols, "field", "v")
+    bounds = exact_percentiles(long, ["field"], "v", [lo / 100.0, hi / 100.0], ["low", "high"]).collect()
+    found = {r["field"]: (r["low"], r["high"]) for r in bounds}
+    return {f: found.get(f, (None, None)) for f in OUTLIER_FIELDS}
 
 
 def outlier_bounds(raw_a: DataFrame, raw_b: DataFrame, lo: float = 1, hi: float = 99) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from immolake import schemas
 from immolake.operators.keys import broadcast_if_small
+from immolake.operators.quantiles import exact_percentiles, join_null_safe
 
 
 def price_per_m2() -> F.Column:
@@ -57,9 +58,8 @@ GROUP BY l.city, t.type, d.year
 def price_trend_by_month(facts: DataFrame, location_dim: DataFrame, type_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Mean and median price per m² by city and month.
 
-    ``percentile`` keeps one count per distinct value and merges partial
-    buffers, so its memory follows the distinct prices per m² of a group,
-    not its row count.
+    The median is an exact sort-based percentile (``quantiles``), so a city
+    holding a large share of a month's facts is spread over many tasks.
     """
     types = broadcast_if_small(type_dim.select(F.col("id").alias("type_id")))
     dates = broadcast_if_small(date_dim.select(F.col("id").alias("date_id"), "year", "month"))
@@ -70,11 +70,11 @@ def price_trend_by_month(facts: DataFrame, location_dim: DataFrame, type_dim: Da
         .join(types, "type_id")
         .join(dates, "date_id")
     )
-    return rows.groupBy("city", "year", "month").agg(
-        F.count("v").alias("observations"),
-        F.avg("v").alias("mean_price_per_m2"),
-        F.percentile("v", 0.5).alias("median_price_per_m2"),
-    )
+    keys = ["city", "year", "month"]
+    means = rows.groupBy(*keys).agg(F.count("v").alias("observations"), F.avg("v").alias("mean_price_per_m2"))
+    medians = exact_percentiles(rows, keys, "v", [0.5], ["median_price_per_m2"])
+    out = join_null_safe(means, medians, keys)
+    return out.select(*keys, "observations", "mean_price_per_m2", "median_price_per_m2")
 
 
 PRICE_TREND_BY_MONTH_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions import listings as L
 from immolake.operators.keys import broadcast_if_small, rank_within
+from immolake.operators.quantiles import exact_percentiles, join_null_safe
 from immolake.profiles import SOURCE_A, SOURCE_B, SourceProfile
 
 # Columns profiled by default for each raw table.
@@ -54,19 +55,17 @@ def numeric_fields(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
 
 def numeric_summary(values: DataFrame) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max per (source, field)."""
-    q = F.percentile("v", [0.25, 0.5, 0.75])
-    agg = values.groupBy("source", "field").agg(
+    keys = ["source", "field"]
+    agg = values.groupBy(*keys).agg(
         F.count("v").alias("n"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
-        q.alias("q"),
         F.max("v").alias("max"),
     )
-    return agg.select(
-        "source", "field", "n", "mean", "stddev", "min",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max",
-    )
+    quartiles = exact_percentiles(values, keys, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    out = join_null_safe(agg, quartiles, keys)
+    return out.select("source", "field", "n", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -131,6 +131,10 @@ def new_facts(accepted: DataFrame, dims: dict[str, DataFrame], stored_facts: Dat
     """
     keyed = with_fact_keys(accepted, dims)
     stored_keys = stored_facts.select(*FACT_KEY)
+    months = loaded_months(keyed)
+    if months is not None:
+        # Facts are partitioned by month: only the loaded months are read.
+        stored_keys = stored_keys.where(F.col("date_id").isin(months))
     fresh = keyed.join(stored_keys, list(FACT_KEY), "left_anti")
     payload = ["batch_file"] + list(schemas.MEASURE_COLUMNS) + list(schemas.FACT_FLAG_COLUMNS) + [
         "location_id",
@@ -164,6 +168,22 @@ def append_facts(spark: SparkSession, accepted: DataFrame, dims: dict[str, DataF
     return W.read(spark, warehouse, W.FACTS).where(F.col("id") > base)
 
 
+# Largest number of distinct months pruned by an explicit list.
+MAX_PRUNED_MONTHS = 5000
+
+
+def loaded_months(keyed: DataFrame) -> list[int] | None:
+    """The distinct months of rows being loaded, or None when there are too many to list.
+
+    Months are bounded by the calendar (a few hundred at most), so the list
+    is a small driver-side value used for partition pruning.
+    """
+    months = keyed.select("date_id").distinct().limit(MAX_PRUNED_MONTHS + 1).collect()
+    if len(months) > MAX_PRUNED_MONTHS:
+        return None
+    return sorted(r["date_id"] for r in months)
+
+
 def load_star(spark: SparkSession, clean: DataFrame, warehouse: str) -> DataFrame:
     """Append clean listings to the warehouse; returns the appended facts.
 

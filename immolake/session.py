@@ -25,6 +25,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "immol
         # Generated methods above the JIT's 8000-byte limit would run interpreted;
         # such stages fall back to split projections instead.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # max(id) and row counts of stored tables are answered from Parquet footers.
+        .config("spark.sql.parquet.aggregatePushdown", "true")
         .getOrCreate()
     )
 

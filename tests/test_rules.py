@@ -143,3 +143,21 @@ def test_last_per_key_keeps_order_of_last(spark):
     got = [r[0] for r in df.select(last_per_key("a")).collect()]
     assert [(p["key"], p["value"]) for p in got[0]] == [("b", "2"), ("a", "3")]
     assert got[1] == [] and got[2] is None
+
+
+def test_times_ignore_the_session_time_zone(spark):
+    from immolake.operators.incremental import batch_time
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this date does not exist in New York (daylight-saving gap).
+        df = spark.createDataFrame(
+            [("2025-03-09T02-30-15+00-00.json", "il y a 1 jour", dt.datetime(2025, 3, 10, 2, 30, 40))],
+            "batch_file string, time string, fetched_at timestamp_ntz",
+        )
+        row = df.select(batch_time("batch_file").alias("b"), L.relative_time().alias("r")).first()
+        assert row["b"] == dt.datetime(2025, 3, 9, 2, 30, 15)
+        assert row["r"] == dt.datetime(2025, 3, 9, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
