@@ -44,10 +44,16 @@ class Node:
                 yield c
                 yield from c.descendants()
 
-    def find_all(self, tag: str | None = None, cls: str | None = None):
+    def find_all(self, tag: str | None = None, cls: str | None = None, cls_part: str | None = None):
+        """Descendants by tag, class token (``cls``) or class substring (``cls_part``)."""
         for d in self.descendants():
-            if (tag is None or d.tag == tag) and (cls is None or cls in d.classes()):
-                yield d
+            if tag is not None and d.tag != tag:
+                continue
+            if cls is not None and cls not in d.classes():
+                continue
+            if cls_part is not None and cls_part not in (d.attrs.get("class") or ""):
+                continue
+            yield d
 
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()
@@ -182,7 +188,7 @@ def _result_a(root: Node, m: dict, out: dict) -> None:
     anchors = _unique(a for d in root.find_all("div", m["cards"]) for a in d.find_all("a"))
     for a in anchors:
         third = a.nth_of_type(3, "div")
-        spans = [] if third is None else ["".join(s.texts()).strip() for s in third.find_all("span", m["card_span"])]
+        spans = [] if third is None else ["".join(s.texts()).strip() for s in third.find_all("span", cls_part=m["card_span"])]
         cards.append({"href": a.attrs.get("href"), "spans": spans, "badge": None, "paragraphs": None})
     out["cards"] = cards
     out["pager"] = [_link(a) for a in _unique(a for d in root.find_all("div", m["pager"]) for a in d.find_all("a"))]
@@ -197,7 +203,7 @@ def _result_b(root: Node, m: dict, out: dict) -> None:
         paragraphs = [
             p.texts() for d in inner for second in [d.nth_child(2, "div")] if second is not None for p in second.find_all("p")
         ]
-        if len(paragraphs) < 3 or len(paragraphs[1]) != 2:
+        if len(paragraphs) < 3 or len(paragraphs[1]) < 2:
             out["errors"].append("card without type, price and place")
         cards.append({"href": a.attrs.get("href"), "spans": None, "badge": _first(badge_texts), "paragraphs": paragraphs})
     out["cards"] = cards

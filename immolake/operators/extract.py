@@ -83,7 +83,7 @@ def cards_b(parsed: DataFrame, origin: str | None = SOURCE_B.origin) -> DataFram
         "batch_file",
         F.concat(F.lit(origin), F.col("card.href")).alias("url"),
         F.try_element_at(F.try_element_at(paras, F.lit(1)), F.lit(1)).alias("type"),
-        F.when(F.size(F.try_element_at(paras, F.lit(2))) == 2, F.try_element_at(F.try_element_at(paras, F.lit(2)), F.lit(2))).alias("price"),
+        F.try_element_at(F.try_element_at(paras, F.lit(2)), F.lit(2)).alias("price"),
         F.when(split, F.regexp_extract(place, r"(?s)^(.*) - (.*)$", 1)).otherwise(F.when(place.isNotNull(), F.lit(""))).alias("neighborhood"),
         F.when(split, F.regexp_extract(place, r"(?s)^(.*) - (.*)$", 2)).otherwise(place).alias("city"),
     )
