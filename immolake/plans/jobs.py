@@ -8,6 +8,8 @@ target folder is passed, and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,7 +228,7 @@ def export_clean_csv(spark: SparkSession, tables_dir: str, batch_file: str | Non
         clean = clean.where(F.col("batch_file") == batch_file)
     root = export_root or scratch_path(spark, "export")
     files.export_clean_csv(clean, root)
-    back = files.read_clean_csv(spark, f"{root}/_source=*/_batch=*")
+    back = files.read_clean_csv(spark, root)
     return back.select("url", "price", "monthly_syndicate_price", "city", "neighborhood", "type", "year", "month", "source")
 
 
@@ -239,15 +241,19 @@ def require_fields(spark: SparkSession, tables_dir: str, out_root: str | None =
     reason to ``<out>/rejected/<source>``; returns every row with its reason.
     """
     root = out_root or scratch_path(spark, "validated")
+    cols = ["source", "batch_file", "url", "reason"]
+    parts = []
     for profile in PROFILES.values():
         checked = quality.require_fields(_t(spark, tables_dir, profile.raw_table), profile)
         checked = checked.withColumn("source", F.lit(profile.name))
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/accepted/{profile.name}")
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejected/{profile.name}")
-    accepted = spark.read.parquet(f"{root}/accepted/*").withColumn("reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(f"{root}/rejected/*")
-    cols = ["source", "batch_file", "url", "reason"]
-    return accepted.select(*cols).unionByName(rejected.select(*cols))
+        accepted = checked.where(F.col("reason").isNull()).drop("reason")
+        rejected = checked.where(F.col("reason").isNotNull())
+        accepted_path = files.write_batches(accepted, f"{root}/accepted/{profile.name}")
+        rejected_path = files.write_batches(rejected, f"{root}/rejected/{profile.name}")
+        back = spark.read.schema(accepted.schema).parquet(accepted_path)
+        parts.append(back.withColumn("reason", F.lit(None).cast("string")).select(*cols))
+        parts.append(spark.read.schema(rejected.schema).parquet(rejected_path).select(*cols))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

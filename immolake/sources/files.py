@@ -45,6 +45,18 @@ def write_clean_batches(clean: DataFrame, root: str, source: str) -> str:
     return path
 
 
+def write_batches(df: DataFrame, path: str) -> str:
+    """Write rows as Parquet partitioned by ``batch_file``, replacing only the batches written."""
+    (
+        clustered(df, "batch_file")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_file")
+        .parquet(path)
+    )
+    return path
+
+
 def read_clean_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CLEAN_BATCH).parquet(path).select(*schemas.CLEAN_BATCH.fieldNames())
 

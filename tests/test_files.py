@@ -54,7 +54,14 @@ def test_csv_export_round_trip(spark, small_dir, tmp):
     clean = read_table(spark, small_dir, "clean_listings")
     root = os.path.join(tmp, "export")
     files.export_clean_csv(clean, root)
-    back = files.read_clean_csv(spark, f"{root}/_source=*/_batch=*")
+    back = files.read_clean_csv(spark, root)
     assert rows_of(back) == rows_of(clean.select(*schemas.CLEAN_COLUMNS))
     header = open(sorted(__import__("glob").glob(f"{root}/_source=*/_batch=*/*.csv"))[0], encoding="utf-8").readline()
     assert header.strip().split(",") == list(schemas.CLEAN_COLUMNS)
+
+
+def test_csv_export_of_nothing_reads_back_empty(spark, small_dir, tmp):
+    from immolake.plans import jobs
+
+    out = jobs.export_clean_csv(spark, small_dir, batch_file="no-such-batch.json", export_root=os.path.join(tmp, "e"))
+    assert out.count() == 0

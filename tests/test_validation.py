@@ -43,7 +43,20 @@ def test_require_fields_writes_accepted_and_rejected_apart(spark, small_dir, tmp
     out = jobs.require_fields(spark, small_dir, out_root=tmp)
     total = read_table(spark, small_dir, "listings_a_raw").count() + read_table(spark, small_dir, "listings_b_raw").count()
     assert out.count() == total
-    accepted = spark.read.parquet(f"{tmp}/accepted/*").count()
-    rejected = spark.read.parquet(f"{tmp}/rejected/*")
-    assert accepted + rejected.count() == total
-    assert rejected.where(F.col("reason").isNull()).count() == 0
+    schema = "url string, reason string, batch_file string"
+    accepted = sum(spark.read.schema(schema).parquet(f"{tmp}/accepted/{s}").count() for s in ("avito", "yakeey"))
+    rejected = [spark.read.schema(schema).parquet(f"{tmp}/rejected/{s}") for s in ("avito", "yakeey")]
+    assert accepted + sum(r.count() for r in rejected) == total
+    assert all(r.where(F.col("reason").isNull()).count() == 0 for r in rejected)
+
+
+def test_rewriting_one_batch_keeps_the_others(spark, small_dir, tmp):
+    jobs.require_fields(spark, small_dir, out_root=tmp)
+    def stored():
+        return sum(spark.read.schema("url string, batch_file string").parquet(f"{tmp}/{part}/avito").count()
+                   for part in ("accepted", "rejected"))
+
+    before = stored()
+    jobs.require_fields(spark, small_dir, out_root=tmp)
+    after = stored()
+    assert before == after == read_table(spark, small_dir, "listings_a_raw").count()
