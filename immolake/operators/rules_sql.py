@@ -212,3 +212,16 @@ SELECT batch_file, url, reason IS NULL AS accepted, reason, date_time FROM ra
 UNION ALL
 SELECT batch_file, url, reason IS NULL, reason, date_time FROM rb
 """
+
+# Stored clean listings in canonical column order, batch file last.
+CONFORM_COLUMNS_SQL = (
+    "SELECT url, n_bedrooms, n_bathrooms, total_area, living_area, floor, price, monthly_syndicate_price, city, "
+    "neighborhood, type, year, month, source, bool_elevator, bool_balcony, bool_heating, bool_air_conditioning, "
+    "bool_concierge, bool_equipped_kitchen, bool_furniture, bool_parking, bool_security, bool_terrace, batch_file "
+    "FROM clean_listings"
+)
+
+# What a CSV export of every stored clean batch reads back as.
+EXPORT_CLEAN_CSV_SQL = (
+    "SELECT url, price, monthly_syndicate_price, city, neighborhood, type, year, month, source FROM clean_listings"
+)

@@ -100,7 +100,8 @@ def read_raw_batches(spark: SparkSession, path: str, schema, layout: str = "line
 def export_clean_csv(clean: DataFrame, root: str) -> str:
     """Export clean rows as headed UTF-8 CSV under ``<root>/<source>/<batch>/``.
 
-    Columns are the 24 canonical ones in order; NULL is an empty field.  Each
+    Columns are the 24 canonical ones in order; NULL is an empty field and
+    an empty string is ``""``; spaces around values are kept.  Each
     exported batch folder is replaced; the write is parallel per batch.
     """
     out = clean.select(
@@ -116,6 +117,8 @@ def export_clean_csv(clean: DataFrame, root: str) -> str:
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("_source", "_batch")
         .csv(root)
     )
@@ -130,6 +133,8 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", False)
         .option("encoding", "UTF-8")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .select(*schemas.CLEAN_COLUMNS)
     )

@@ -34,11 +34,12 @@ def test_raw_json_array_layout(spark, tmp):
     assert rows[0]["attributes"][0]["value"] == "2"
 
 
-def test_raw_json_lines_round_trip(spark, small_dir, tmp):
-    raw = read_table(spark, small_dir, "listings_a_raw")
-    files.write_raw_batches(raw, os.path.join(tmp, "raw"), "avito")
-    back = files.read_raw_batches(spark, os.path.join(tmp, "raw", "avito"), schemas.RAW_A)
-    assert rows_of(back) == rows_of(raw)
+def test_raw_json_lines_round_trip(spark, odd_dir, tmp):
+    for table, source, schema in (("listings_a_raw", "avito", schemas.RAW_A), ("listings_b_raw", "yakeey", schemas.RAW_B)):
+        raw = read_table(spark, odd_dir, table)
+        files.write_raw_batches(raw, os.path.join(tmp, "raw"), source)
+        back = files.read_raw_batches(spark, os.path.join(tmp, "raw", source), schema)
+        assert rows_of(back) == rows_of(raw)
 
 
 def test_clean_batches_overwrite_only_their_batches(spark, small_dir, tmp):
@@ -50,8 +51,8 @@ def test_clean_batches_overwrite_only_their_batches(spark, small_dir, tmp):
     assert rows_of(files.read_clean_batches(spark, path)) == rows_of(clean)
 
 
-def test_csv_export_round_trip(spark, small_dir, tmp):
-    clean = read_table(spark, small_dir, "clean_listings")
+def test_csv_export_round_trip(spark, odd_dir, tmp):
+    clean = read_table(spark, odd_dir, "clean_listings")
     root = os.path.join(tmp, "export")
     files.export_clean_csv(clean, root)
     back = files.read_clean_csv(spark, root)
