@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from immolake.functions import listings as L
 from immolake.operators.keys import broadcast_if_small
 from immolake.operators.quantiles import exact_percentiles
+from immolake.session import ship_package
 
 OUTLIER_FIELDS = ("n_bedrooms", "total_area", "price")
 
@@ -97,6 +98,7 @@ def reconcile_place_names(raw_a: DataFrame, raw_b: DataFrame, location_dim: Data
             .withColumn(flag, F.lit(True))
         )
 
+    ship_package(raw_a.sparkSession)
     parts = counts(raw_a, "in_a").unionByName(counts(raw_b, "in_b"), allowMissingColumns=True).unionByName(
         counts(location_dim, "in_dim"), allowMissingColumns=True
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -49,3 +51,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session's executors.
+
+    Stages that run Python in tasks (the page pass, the place-name form) call
+    this first.  When the package is not installed as a zip or wheel, a zip
+    of it is added with ``addPyFile``; Spark then serves it to every
+    executor.  Done once per application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package_dir):
+        staging = tempfile.mkdtemp(prefix="immolake-pyfiles-")
+        archive = shutil.make_archive(
+            os.path.join(staging, "immolake"), "zip", root_dir=os.path.dirname(package_dir), base_dir="immolake"
+        )
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
