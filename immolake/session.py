@@ -29,6 +29,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "immol
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         # max(id) and row counts of stored tables are answered from Parquet footers.
         .config("spark.sql.parquet.aggregatePushdown", "true")
+        # On one machine, listing a few hundred batch folders is cheaper on the driver
+        # than as a distributed job; clusters on object stores keep the default.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
         .getOrCreate()
     )
 
