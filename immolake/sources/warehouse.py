@@ -6,10 +6,11 @@ duplicate check of a load touch only the months being loaded.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from immolake import schemas
-from immolake.sources.tables import read_table
+from immolake.sources.tables import read_table, table_path
 
 DIMENSIONS = ("date_dim", "source_dim", "type_dim", "location_dim")
 FACTS = "property_facts"
@@ -21,10 +22,29 @@ def path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
+BASE_FACTS = "_base_facts"
+
+
+def base_fact_paths(spark: SparkSession, warehouse: str) -> list[str]:
+    """Read-only fact tables linked into this warehouse as its base layer (usually none or one)."""
+    try:
+        return [r["value"] for r in spark.read.text(path(warehouse, BASE_FACTS)).collect()]
+    except AnalysisException:
+        return []
+
+
 def read(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """A stored warehouse table, columns in declared order."""
+    """A stored warehouse table, columns in declared order.
+
+    Facts are the warehouse's own appended facts plus any linked base layer.
+    """
     schema = schemas.TABLES[table]
-    return spark.read.schema(schema).parquet(path(warehouse, table)).select(*schema.fieldNames())
+    own = spark.read.schema(schema).parquet(path(warehouse, table)).select(*schema.fieldNames())
+    if table != FACTS:
+        return own
+    for base in base_fact_paths(spark, warehouse):
+        own = own.unionByName(spark.read.schema(schema).parquet(base).select(*schema.fieldNames()))
+    return own
 
 
 def append(df: DataFrame, warehouse: str, table: str) -> None:
@@ -45,9 +65,14 @@ def create(spark: SparkSession, warehouse: str) -> None:
 def bootstrap(spark: SparkSession, snapshot_dir: str, warehouse: str) -> str:
     """Seed a new warehouse folder from a snapshot folder of the five tables.
 
-    The snapshot is copied with Spark, so this scales with the fact table;
-    the new warehouse is where later loads append.
+    The four dimensions (small) are copied.  The snapshot's fact table is not
+    copied: it is linked as a read-only base layer, and new facts are
+    appended to the warehouse's own month-partitioned folder, so seeding
+    costs the same whatever the size of the stored facts.
     """
-    for table in STAR_TABLES:
+    for table in DIMENSIONS:
         append(read_table(spark, snapshot_dir, table), warehouse, table)
+    append(spark.createDataFrame([], schemas.FACTS), warehouse, FACTS)
+    link = spark.createDataFrame([(table_path(snapshot_dir, FACTS),)], "value string")
+    link.coalesce(1).write.mode("errorifexists").text(path(warehouse, BASE_FACTS))
     return warehouse
