@@ -113,7 +113,7 @@ def reconcile_place_names(raw_a: DataFrame, raw_b: DataFrame, location_dim: Data
         F.min(F.struct((-F.col("rows")).alias("neg_rows"), F.col("spelling"))).alias("c")
     )
     canon = canon.select("form", F.col("c.spelling").alias("canonical"))
-    return spellings.join(broadcast_if_small(canon), "form").select(
+    return spellings.join(canon, "form").select(
         "spelling", "form", "canonical", "in_a", "in_b", "in_dim"
     )
 
@@ -152,8 +152,9 @@ def predict_price(model: DataFrame, clean: DataFrame) -> DataFrame:
     Uses the (city, type) estimate, else the city estimate, else the overall mean.
     """
     overall = model.select("overall_mean").limit(1)
-    by_group = broadcast_if_small(model.select("city", "type", F.col("estimate").alias("_g")))
-    by_city = broadcast_if_small(model.select("city", F.col("city_estimate").alias("_c")).distinct())
+    # The model has one row per (city, type): AQE broadcasts it from its measured size.
+    by_group = model.select("city", "type", F.col("estimate").alias("_g"))
+    by_city = model.select("city", F.col("city_estimate").alias("_c")).distinct()
     overall_mean = overall.first()
     overall_value = overall_mean["overall_mean"] if overall_mean else None
     rows = clean.join(by_group, ["city", "type"], "left").join(by_city, "city", "left")

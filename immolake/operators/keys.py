@@ -93,5 +93,6 @@ def rank_within(df: DataFrame, group: str, order: list[str | Column], rank_col:
     """
     numbered = number_rows(df, [group] + list(order), 0, id_col="_global")
     firsts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
-    out = numbered.join(broadcast_if_small(firsts), group)
+    # One row per group, from an aggregate: AQE broadcasts it from its measured size.
+    out = numbered.join(firsts, group)
     return out.withColumn(rank_col, (F.col("_global") - F.col("_start") + 1).cast("int")).drop("_global", "_start")

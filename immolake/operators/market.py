@@ -288,7 +288,8 @@ def approx_distinct_listings(raw_a: DataFrame, rsd: float = 0.01, exact_below: i
         F.col("url").isNotNull()
     )
     approx = rows.groupBy("city", "batch_month").agg(F.approx_count_distinct("url", rsd).alias("estimate"))
-    small = broadcast_if_small(approx.where(F.col("estimate") < exact_below).select("city", "batch_month"))
+    # One row per small group: an aggregate that AQE broadcasts from its measured size.
+    small = approx.where(F.col("estimate") < exact_below).select("city", "batch_month")
     cond = rows["city"].eqNullSafe(small["city"]) & (rows["batch_month"] == small["batch_month"])
     exact = (
         rows.join(small, cond, "left_semi")

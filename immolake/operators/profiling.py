@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions import listings as L
-from immolake.operators.keys import broadcast_if_small, rank_within
+from immolake.operators.keys import rank_within
 from immolake.operators.quantiles import exact_percentiles, join_null_safe
 from immolake.profiles import SOURCE_A, SOURCE_B, SourceProfile
 
@@ -141,7 +141,8 @@ def equipment_vocabulary(raw: DataFrame, profile: SourceProfile) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("listings"))
     )
     mapping = spark.createDataFrame(label_flags(profile), "source string, label string, mapped_flag string")
-    out = labels.join(broadcast_if_small(mapping.drop("source")), "label", "left")
+    # The label mapping is the profile's fixed list of a few labels.
+    out = labels.join(F.broadcast(mapping.drop("source")), "label", "left")
     return out.select(F.lit(profile.name).alias("source"), "label", "listings", "mapped_flag")
 
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immolake.operators.keys import broadcast_if_small, number_rows
+from immolake.operators.keys import number_rows
 
 
 def exact_percentiles(
@@ -35,7 +35,8 @@ def exact_percentiles(
         (pos - F.floor(pos)).alias("_frac"),
     )
     ids = targets.select(F.explode(F.array("_lo", "_hi")).alias("_rid")).distinct()
-    picked = numbered.select("_rid", "_v").join(broadcast_if_small(ids), "_rid")
+    # Two ids per group and probability, from an aggregate: AQE broadcasts them when small.
+    picked = numbered.select("_rid", "_v").join(ids, "_rid")
     lo = picked.select(F.col("_rid").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = picked.select(F.col("_rid").alias("_hi"), F.col("_v").alias("_vhi"))
     q = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
