@@ -39,10 +39,16 @@ class Node:
         return [c for c in self.children if isinstance(c, Node)]
 
     def descendants(self):
-        for c in self.children:
-            if isinstance(c, Node):
-                yield c
-                yield from c.descendants()
+        """Element descendants in document order (iterative: nesting depth is unbounded)."""
+        stack = [iter(self.children)]
+        while stack:
+            for c in stack[-1]:
+                if isinstance(c, Node):
+                    yield c
+                    stack.append(iter(c.children))
+                    break
+            else:
+                stack.pop()
 
     def find_all(self, tag: str | None = None, cls: str | None = None, cls_part: str | None = None):
         """Descendants by tag, class token (``cls``) or class substring (``cls_part``)."""
@@ -62,12 +68,18 @@ class Node:
         return [c for c in self.children if isinstance(c, str)]
 
     def texts(self) -> list[str]:
+        """Descendant text nodes in document order."""
         out: list[str] = []
-        for c in self.children:
-            if isinstance(c, str):
-                out.append(c)
+        stack = [iter(self.children)]
+        while stack:
+            for c in stack[-1]:
+                if isinstance(c, str):
+                    out.append(c)
+                else:
+                    stack.append(iter(c.children))
+                    break
             else:
-                out.extend(c.texts())
+                stack.pop()
         return out
 
     def nth_child(self, n: int, tag: str) -> Node | None:
@@ -82,10 +94,26 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
+    """Builds a ``Node`` tree, closing elements the way browsers do for common cases.
+
+    Counts of open elements per tag make an end tag without an open element
+    cost O(1), so pages full of stray end tags stay linear.
+    """
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.open: list[Node] = [self.root]
+        self.open_count: dict[str, int] = {}
+
+    def _push(self, node: Node) -> None:
+        self.open.append(node)
+        self.open_count[node.tag] = self.open_count.get(node.tag, 0) + 1
+
+    def _pop_to(self, i: int) -> None:
+        for node in self.open[i:]:
+            self.open_count[node.tag] -= 1
+        del self.open[i:]
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
@@ -97,27 +125,31 @@ class _TreeBuilder(HTMLParser):
             node.attrs.setdefault(k, v if v is not None else "")
         self.open[-1].children.append(node)
         if tag not in VOID:
-            self.open.append(node)
+            self._push(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.open[-1].tag == tag:
-            self.open.pop()
+            self._pop_to(len(self.open) - 1)
 
     def handle_endtag(self, tag):
+        if not self.open_count.get(tag):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self._pop_to(i)
                 return
 
     def handle_data(self, data):
         self.open[-1].children.append(data)
 
     def _close_open(self, tag: str, stop_at: tuple[str, ...]):
+        if not self.open_count.get(tag):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             t = self.open[i].tag
             if t == tag:
-                del self.open[i:]
+                self._pop_to(i)
                 return
             if t in stop_at:
                 return

@@ -152,3 +152,29 @@ def test_listings_join_latest_detail(parsed):
     b = extract.listings_b(parsed).collect()
     assert len(b) == 1 and b[0]["reference"] == "BK1" and b[0]["title"] == "Appartement à vendre"
     assert b[0]["fetched_at"] == dt.datetime(2025, 1, 1, 8, 0, 4)
+
+
+def test_deeply_nested_markup_is_extracted():
+    # Made up for the test: thousands of unclosed bold tags nest the tree deeply.
+    deep = "<b>" * 5000
+    html = DETAIL_A.replace("<h1>Appartement", deep + "<h1>Appartement")
+    out = parse_page("avito", "detail", html)
+    assert out["title"] == "Appartement à vendre "
+    assert not any(e.startswith("parse failure") for e in out["errors"])
+
+
+def test_traversal_order():
+    root = parse("<div><p>a<b>b</b>c</p><p>d</p></div><span>e</span>")
+    assert root.texts() == ["a", "b", "c", "d", "e"]
+    assert [n.tag for n in root.descendants()] == ["div", "p", "b", "p", "span"]
+
+
+def test_stray_end_tags_stay_fast():
+    import time
+
+    # Made up for the test: a long run of end tags that match nothing.
+    html = "<div class='sc-1g3sn3w-8'><div><h1>T</h1></div></div>" + "<b>" * 20000 + "</span>" * 20000
+    start = time.perf_counter()
+    out = parse_page("avito", "detail", html)
+    assert out["title"] == "T"
+    assert time.perf_counter() - start < 5
