@@ -135,7 +135,9 @@ def new_facts(accepted: DataFrame, dims: dict[str, DataFrame], stored_facts: Dat
     if months is not None:
         # Facts are partitioned by month: only the loaded months are read.
         stored_keys = stored_keys.where(F.col("date_id").isin(months))
-    fresh = keyed.join(stored_keys, list(FACT_KEY), "left_anti")
+    # Blind appends may repeat one key many times; the distinct (combined
+    # map-side) keeps such a key from landing whole on one task of the join.
+    fresh = keyed.join(stored_keys.distinct(), list(FACT_KEY), "left_anti")
     payload = ["batch_file"] + list(schemas.MEASURE_COLUMNS) + list(schemas.FACT_FLAG_COLUMNS) + [
         "location_id",
         "type_id",
