@@ -116,3 +116,14 @@ def test_new_members_against_partial_dimension(spark):
     dates = clean_rows(spark, [row("u", "b", year=y, month=m) for y, m in [(2023, 12), (2024, 1), (2024, 1), (2024, 12), (2024, 13)]])
     empty = spark.createDataFrame([], schemas.DATE_DIM)
     assert sorted(r["id"] for r in star.new_date_members(dates, empty).collect()) == [202312, 202401, 202412]
+
+
+def test_number_rows_spreads_a_hot_key(spark):
+    # One value holds a third of the rows.
+    rows = [(7, i) for i in range(3000)] + [(i % 500, i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "v int, i int")
+    numbered = number_rows(df, ["v"], 0, partitions=6)
+    ids = [r["id"] for r in numbered.select("id").collect()]
+    assert sorted(ids) == list(range(1, 9001))
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) == 6 and max(sizes) <= 2 * (9000 / 6)
