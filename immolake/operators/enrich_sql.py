@@ -47,3 +47,19 @@ b AS (SELECT {_KEY}, min(url) AS b_url, count(DISTINCT url) AS b_matches FROM k
 SELECT a.url AS a_url, b.b_url, b.b_matches, a.city, a.neighborhood, a.n_bedrooms, a.total_area, a.price
 FROM a JOIN b USING ({_KEY})
 """
+
+SELLER_PRICE_GAP_SQL = f"""
+WITH v AS (
+  SELECT city, "user", CASE WHEN {R.TOTAL_AREA_A} > 0 THEN CAST({R.PRICE_A} AS DOUBLE) / {R.TOTAL_AREA_A} END AS v
+  FROM listings_a_raw WHERE "user" IS NOT NULL AND "user" <> '' AND city IS NOT NULL AND city <> ''
+), s AS (
+  SELECT city, "user", count(*) AS observations, quantile_cont(v, 0.5) AS seller_median_price_per_m2
+  FROM v WHERE v IS NOT NULL GROUP BY ALL
+), c AS (
+  SELECT city, quantile_cont(v, 0.5) AS city_median_price_per_m2 FROM v WHERE v IS NOT NULL GROUP BY ALL
+)
+SELECT s.city, s."user", s.observations, s.seller_median_price_per_m2, c.city_median_price_per_m2,
+  CASE WHEN c.city_median_price_per_m2 <> 0 THEN 100.0 * (s.seller_median_price_per_m2 - c.city_median_price_per_m2)
+       / c.city_median_price_per_m2 END AS gap_pct
+FROM s JOIN c USING (city)
+"""

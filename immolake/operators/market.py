@@ -409,3 +409,41 @@ WITH v AS (
 )
 SELECT city, floor_band, count(*) AS observations, avg(v) AS avg_price_per_m2 FROM v WHERE floor_band IS NOT NULL GROUP BY ALL
 """
+
+
+def seller_price_gap(raw_a: DataFrame) -> DataFrame:
+    """Each source-A seller's median price per m² against the median of their city.
+
+    Values are parsed price / parsed total area of raw rows with a seller and
+    a city (NULL or empty ones left out) and a positive area.  Medians are
+    exact sort-based percentiles, so a dominant agency or city stays spread
+    over many tasks.
+    """
+    from immolake.functions import listings as L
+
+    values = raw_a.select(
+        "city",
+        "user",
+        F.when(L.total_area_a() > 0, L.price_a().cast("double") / L.total_area_a()).alias("v"),
+    ).where(
+        F.col("v").isNotNull()
+        & F.col("user").isNotNull()
+        & (F.col("user") != "")
+        & F.col("city").isNotNull()
+        & (F.col("city") != "")
+    )
+    per_seller = values.groupBy("city", "user").agg(F.count(F.lit(1)).alias("observations"))
+    seller_median = exact_percentiles(values, ["city", "user"], "v", [0.5], ["seller_median_price_per_m2"])
+    city_median = exact_percentiles(values, ["city"], "v", [0.5], ["city_median_price_per_m2"])
+    out = per_seller.join(seller_median, ["city", "user"]).join(city_median, "city")
+    gap = F.lit(100.0) * (F.col("seller_median_price_per_m2") - F.col("city_median_price_per_m2")) / F.col(
+        "city_median_price_per_m2"
+    )
+    return out.select(
+        "city",
+        "user",
+        "observations",
+        "seller_median_price_per_m2",
+        "city_median_price_per_m2",
+        F.when(F.col("city_median_price_per_m2") != 0, gap).alias("gap_pct"),
+    )

@@ -535,3 +535,8 @@ def listing_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_per_m2_by_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per m² by city and floor band."""
     return market.price_per_m2_by_floor(_t(spark, tables_dir, "property_facts"), _t(spark, tables_dir, "location_dim"))
+
+
+def seller_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source-A seller's median price per m² against their city's median."""
+    return market.seller_price_gap(_t(spark, tables_dir, "listings_a_raw"))
