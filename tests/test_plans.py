@@ -38,3 +38,18 @@ def test_day_filter_reaches_the_scan(spark, small_dir):
     df = incremental.of_day(read_table(spark, small_dir, "listings_a_raw"), "2025-01-01")
     p = plan(df)
     assert "PushedFilters: [IsNotNull(batch_file), StringStartsWith(batch_file,2025-01-01)]" in p
+
+
+def test_parallel_numbering_has_no_global_row_number(spark):
+    from immolake.operators.keys import number_rows
+
+    df = spark.range(1000).selectExpr("id % 7 AS k", "id")
+    p = plan(number_rows(df, ["k"], 0, partitions=4))
+    assert "row_number" not in p.lower()
+
+
+def test_page_filters_reach_the_scan_below_the_python_pass(spark, small_dir):
+    p = plan(jobs.extract_cards_a(spark, small_dir))
+    assert "MapInArrow" in p or "PythonMapInArrow" in p
+    scan = [line for line in p.split("\n") if "FileScan parquet" in line][0]
+    assert "EqualTo(source,avito)" in scan and "EqualTo(page_kind,result)" in scan
