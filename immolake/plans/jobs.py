@@ -305,11 +305,15 @@ def ingest_listings(spark: SparkSession, tables_dir: str, batch_file: str | None
     (JSON Lines, one folder per batch), rejected rows with their reason under
     ``<out>/rejected/<source>``.  An empty run writes nothing.
     """
+    from immolake.session import checkpoint_root
+
+    checkpoint_root(spark)
     root = out_root or scratch_path(spark, "ingest")
     results = []
     for profile in PROFILES.values():
         raw = _t(spark, tables_dir, profile.raw_table)
-        checked = incremental.ingest(raw, profile.name, batch_file)
+        # Evaluated once: both writes and the returned rows read the checkpoint.
+        checked = incremental.ingest(raw, profile.name, batch_file).checkpoint(eager=True)
         accepted = checked.where("accepted").select(*profile.raw_schema.fieldNames())
         files.write_raw_batches(accepted, f"{root}/raw", profile.name)
         checked.where(~F.col("accepted")).write.mode("append").parquet(f"{root}/rejected/{profile.name}")
