@@ -24,7 +24,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     Beyond the bound the frame is returned as is and the planner uses a
     shuffle join (with AQE skew handling).
     """
-    n = df.count()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -43,7 +43,13 @@ def _order(cols: list[str | Column]) -> list[Column]:
 
 
 def number_small(df: DataFrame, order: list[str | Column], base: int, id_col: str = "id") -> DataFrame:
-    """ids ``base + 1 ..`` in ``order`` for a small set, such as new dimension members."""
+    """ids ``base + 1 ..`` in ``order`` for a set expected to be small, such as new dimension members.
+
+    Up to ``SMALL_SET_MAX_ROWS`` rows are numbered by one window; a larger
+    set is numbered in parallel with ``number_rows`` instead.
+    """
+    if df.limit(SMALL_SET_MAX_ROWS + 1).count() > SMALL_SET_MAX_ROWS:
+        return number_rows(df, order, base, id_col)
     w = Window.orderBy(*_order(order))
     return df.withColumn(id_col, (F.lit(base) + F.row_number().over(w)).cast("long"))
 

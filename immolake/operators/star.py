@@ -60,13 +60,25 @@ def new_location_members(clean: DataFrame, location_dim: DataFrame) -> DataFrame
     )
 
 
+NATURAL_KEYS = ("source", "type", "city", "neighborhood", "year", "month")
+
+
 def new_members(clean: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """New members of all four dimensions, keyed by table name."""
+    """New members of all four dimensions, keyed by table name.
+
+    The incoming rows are read once: their distinct natural-key combinations
+    (a small set, bounded by sources x types x places x months) are
+    materialized, and the four dimensions are derived from that set.
+    """
+    from immolake.session import checkpoint_root
+
+    checkpoint_root(clean.sparkSession)
+    keys = clean.select(*NATURAL_KEYS).distinct().checkpoint(eager=True)
     return {
-        "date_dim": new_date_members(clean, dims["date_dim"]),
-        "source_dim": new_source_members(clean, dims["source_dim"]),
-        "type_dim": new_type_members(clean, dims["type_dim"]),
-        "location_dim": new_location_members(clean, dims["location_dim"]),
+        "date_dim": new_date_members(keys, dims["date_dim"]),
+        "source_dim": new_source_members(keys, dims["source_dim"]),
+        "type_dim": new_type_members(keys, dims["type_dim"]),
+        "location_dim": new_location_members(keys, dims["location_dim"]),
     }
 
 
