@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.operators import conform, enrich, extract, fields, incremental, market, profiling, quality, star
+from immolake.operators.keys import max_id, number_rows
 from immolake.profiles import PROFILES
-from immolake.session import scratch_path
+from immolake.session import checkpoint_root, scratch_path
 from immolake.sources import files
 from immolake.sources import warehouse as W
 from immolake.sources.tables import read_table
@@ -146,8 +147,6 @@ def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free ids for every clean listing, after the largest stored fact id."""
-    from immolake.operators.keys import max_id, number_rows
-
     clean = _t(spark, tables_dir, "clean_listings")
     base = max_id(_t(spark, tables_dir, "property_facts"))
     order = ["url", "batch_file", "source", "year", "month", "price"]
@@ -305,8 +304,6 @@ def ingest_listings(spark: SparkSession, tables_dir: str, batch_file: str | None
     (JSON Lines, one folder per batch), rejected rows with their reason under
     ``<out>/rejected/<source>``.  An empty run writes nothing.
     """
-    from immolake.session import checkpoint_root
-
     checkpoint_root(spark)
     root = out_root or scratch_path(spark, "ingest")
     results = []
@@ -419,8 +416,6 @@ def page_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _extract_listings(spark: SparkSession, tables_dir: str, source: str, out_root: str | None) -> DataFrame:
-    from immolake.session import checkpoint_root
-
     checkpoint_root(spark)
     root = out_root or scratch_path(spark, "extracted")
     # Parsed once; the reliable checkpoint keeps both uses of it from re-parsing.
