@@ -8,6 +8,8 @@ are already stored, and are numbered in parallel (see ``keys.number_rows``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,8 +165,15 @@ def append_dimensions(spark: SparkSession, accepted: DataFrame, warehouse: str)
     Stored rows are never rewritten, so stored ids never change.
     """
     dims = {t: W.read(spark, warehouse, t) for t in W.DIMENSIONS}
-    for table, members in new_members(accepted, dims).items():
-        W.append(members.select(*schemas.TABLES[table].fieldNames()), warehouse, table)
+    members = new_members(accepted, dims)
+
+    def append_one(table: str) -> None:
+        W.append(members[table].select(*schemas.TABLES[table].fieldNames()), warehouse, table)
+
+    # The four appends are independent small jobs; submitting them together
+    # lets them share the executors instead of running one after another.
+    with ThreadPoolExecutor(max_workers=len(members)) as pool:
+        list(pool.map(append_one, members))
     return {t: W.read(spark, warehouse, t) for t in W.DIMENSIONS}
 
 
