@@ -76,3 +76,35 @@ def bootstrap(spark: SparkSession, snapshot_dir: str, warehouse: str) -> str:
     link = spark.createDataFrame([(table_path(snapshot_dir, FACTS),)], "value string")
     link.coalesce(1).write.mode("errorifexists").text(path(warehouse, BASE_FACTS))
     return warehouse
+
+
+def register_catalog(spark: SparkSession, warehouse: str, database: str) -> list[str]:
+    """Expose a warehouse folder as tables of a catalog database, for SQL users.
+
+    The dimensions become external Parquet tables over their folders, the
+    appended facts an external table partitioned by ``date_id``
+    (``property_facts_appended``), and ``property_facts`` a view over those
+    facts plus any linked base layer.  Only metadata is written; the data
+    stays where it is.  Returns the names created.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{path(warehouse, '_catalog')}'")
+    names = []
+    for table in DIMENSIONS:
+        ddl = schemas.TABLES[table].toDDL()
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({ddl}) USING parquet LOCATION '{path(warehouse, table)}'"
+        )
+        names.append(f"{database}.{table}")
+    appended = f"`{database}`.`{FACTS}_appended`"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {appended} ({schemas.FACTS.toDDL()}) USING parquet "
+        f"PARTITIONED BY (date_id) LOCATION '{path(warehouse, FACTS)}'"
+    )
+    spark.sql(f"ALTER TABLE {appended} RECOVER PARTITIONS")
+    columns = ", ".join(f"`{c}`" for c in schemas.FACT_COLUMNS)
+    parts = [f"SELECT {columns} FROM {appended}"] + [
+        f"SELECT {columns} FROM parquet.`{base}`" for base in base_fact_paths(spark, warehouse)
+    ]
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{FACTS}` AS " + " UNION ALL ".join(parts))
+    names += [f"{database}.{FACTS}_appended", f"{database}.{FACTS}"]
+    return names

@@ -127,3 +127,18 @@ def test_number_rows_spreads_a_hot_key(spark):
     assert sorted(ids) == list(range(1, 9001))
     sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()]
     assert len(sizes) == 6 and max(sizes) <= 2 * (9000 / 6)
+
+
+def test_warehouse_as_catalog_tables(spark, small_dir, tmp):
+    wh = W.bootstrap(spark, small_dir, f"{tmp}/wh")
+    clean = clean_rows(spark, [row("u-new", "2024-05-01T00-00-00+00-00.json", city="Nouvelle Ville")])
+    star.load_star(spark, clean, wh)
+    names = W.register_catalog(spark, wh, "listings_dw_test")
+    assert "listings_dw_test.property_facts" in names
+    via_sql = spark.sql("SELECT count(*) FROM listings_dw_test.property_facts").first()[0]
+    assert via_sql == W.read(spark, wh, W.FACTS).count()
+    cities = spark.sql(
+        "SELECT l.city FROM listings_dw_test.property_facts f JOIN listings_dw_test.location_dim l ON f.location_id = l.id "
+        "WHERE f.url = 'u-new'"
+    ).collect()
+    assert [r[0] for r in cities] == ["Nouvelle Ville"]
