@@ -142,3 +142,26 @@ def test_warehouse_as_catalog_tables(spark, small_dir, tmp):
         "WHERE f.url = 'u-new'"
     ).collect()
     assert [r[0] for r in cities] == ["Nouvelle Ville"]
+
+
+def test_daily_refresh_rerun_adds_nothing(spark, small_dir, tmp):
+    from immolake.plans import jobs
+
+    wh = W.bootstrap(spark, small_dir, f"{tmp}/wh")
+    day = jobs.latest_day(spark, small_dir)
+    first = jobs.daily_refresh(spark, small_dir, day=day, warehouse=wh, clean_root=f"{tmp}/clean").count()
+    stored = W.read(spark, wh, W.FACTS).count()
+    again = jobs.daily_refresh(spark, small_dir, day=day, warehouse=wh, clean_root=f"{tmp}/clean").count()
+    assert first > 0 and again == 0
+    assert W.read(spark, wh, W.FACTS).count() == stored
+
+
+def test_rerun_after_a_crash_between_dimensions_and_facts(spark, warehouse):
+    batch = clean_rows(spark, [row("u1", "b1"), row("u2", "b1", city="Oujda"), row("u3", "b2", typ="studio")])
+    accepted, _ = star.load_rejects(batch)
+    star.append_dimensions(spark, accepted, warehouse)  # the facts append never ran
+    assert W.read(spark, warehouse, W.FACTS).count() == 0
+    loaded = star.load_star(spark, batch, warehouse)
+    assert sorted(r["id"] for r in loaded.collect()) == [1, 2, 3]
+    assert star.load_star(spark, batch, warehouse).count() == 0
+    assert W.read(spark, warehouse, "location_dim").count() == 2
