@@ -70,12 +70,13 @@ def number_rows(
     several partitions so no single task holds them all.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _order(order) + [F.col("_tie")]
+    salted = df.withColumn("_tie", F.rand(seed=7))
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # to the data (it merges adjacent ranges, which keeps the global order).
+    ranged = salted.repartitionByRange(partitions, *keys) if partitions else salted.repartitionByRange(*keys)
     staged = (
-        df.withColumn("_tie", F.rand(seed=7))
-        .repartitionByRange(n_parts, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
