@@ -97,10 +97,12 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- cleaning -------------------------------------------------------------------
 
 def clean_a(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored source-A raw listings conformed to the clean schema (not written)."""
     return conform.clean_source_a(_t(spark, tables_dir, "listings_a_raw"))
 
 
 def clean_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored source-B raw listings conformed to the clean schema (not written)."""
     return conform.clean_source_b(_t(spark, tables_dir, "listings_b_raw"))
 
 
@@ -118,18 +120,22 @@ def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- star schema --------------------------------------------------------------------
 
 def new_type_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property types of the stored clean listings missing from the type dimension, with new ids."""
     return star.new_type_members(_t(spark, tables_dir, "clean_listings"), _t(spark, tables_dir, "type_dim"))
 
 
 def new_source_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources of the stored clean listings missing from the source dimension, with new ids."""
     return star.new_source_members(_t(spark, tables_dir, "clean_listings"), _t(spark, tables_dir, "source_dim"))
 
 
 def new_date_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid (year, month) pairs of the stored clean listings missing from the date dimension."""
     return star.new_date_members(_t(spark, tables_dir, "clean_listings"), _t(spark, tables_dir, "date_dim"))
 
 
 def new_location_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of the stored clean listings missing from the location dimension, with new ids."""
     return star.new_location_members(_t(spark, tables_dir, "clean_listings"), _t(spark, tables_dir, "location_dim"))
 
 
@@ -260,18 +266,22 @@ def _star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the warehouse columns that must be filled."""
     return quality.check_not_null(_star_tables(spark, tables_dir))
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse ids stored more than once."""
     return quality.check_primary_key(_star_tables(spark, tables_dir))
 
 
 def check_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amenity flags outside 0..1 and months outside 1..12."""
     return quality.check_ranges(_t(spark, tables_dir, "property_facts"), _t(spark, tables_dir, "date_dim"))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact keys with no row in their dimension."""
     return quality.check_foreign_keys(_t(spark, tables_dir, "property_facts"), _dims(spark, tables_dir))
 
 
@@ -395,18 +405,22 @@ def next_page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detail_header_a(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, price, city, age and seller of each source-A detail page."""
     return extract.header_a(_parsed(spark, tables_dir, "avito", "detail"))
 
 
 def detail_header_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and site reference of each source-B detail page."""
     return extract.header_b(_parsed(spark, tables_dir, "yakeey", "detail"))
 
 
 def detail_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute pairs of every detail page, the last repeat of a key winning."""
     return extract.detail_attributes(_parsed(spark, tables_dir, kind="detail"))
 
 
 def detail_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equipment labels of every detail page, in page order."""
     return extract.detail_equipment(_parsed(spark, tables_dir, kind="detail"))
 
 
