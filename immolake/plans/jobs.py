@@ -322,8 +322,12 @@ def ingest_listings(spark: SparkSession, tables_dir: str, batch_file: str | None
         # Evaluated once: both writes and the returned rows read the checkpoint.
         checked = incremental.ingest(raw, profile.name, batch_file).checkpoint(eager=True)
         accepted = checked.where("accepted").select(*profile.raw_schema.fieldNames())
-        files.write_raw_batches(accepted, f"{root}/raw", profile.name)
-        checked.where(~F.col("accepted")).write.mode("append").parquet(f"{root}/rejected/{profile.name}")
+        rejected = checked.where(~F.col("accepted"))
+        # An empty run writes nothing (the checks read the checkpoint, not the input).
+        if not accepted.isEmpty():
+            files.write_raw_batches(accepted, f"{root}/raw", profile.name)
+        if not rejected.isEmpty():
+            files.write_batches(rejected, f"{root}/rejected/{profile.name}")
         results.append(checked.select("batch_file", "url", "accepted", "reason", "date_time"))
     return results[0].unionByName(results[1])
 

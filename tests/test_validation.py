@@ -60,3 +60,19 @@ def test_rewriting_one_batch_keeps_the_others(spark, small_dir, tmp):
     jobs.require_fields(spark, small_dir, out_root=tmp)
     after = stored()
     assert before == after == read_table(spark, small_dir, "listings_a_raw").count()
+
+
+def test_ingest_of_an_empty_run_writes_nothing(spark, small_dir, tmp):
+    import os
+
+    out = jobs.ingest_listings(spark, small_dir, batch_file="2000-01-01T00-00-00+00-00.json", out_root=f"{tmp}/ingest")
+    assert out.count() == 0
+    assert not os.path.exists(f"{tmp}/ingest")
+
+
+def test_ingest_writes_accepted_and_rejected(spark, small_dir, tmp):
+    out = jobs.ingest_listings(spark, small_dir, out_root=f"{tmp}/ingest")
+    rejected = out.where(~F.col("accepted")).count()
+    stored = spark.read.schema("url string, reason string, batch_file string").parquet(f"{tmp}/ingest/rejected/avito").count()
+    stored += spark.read.schema("url string, reason string, batch_file string").parquet(f"{tmp}/ingest/rejected/yakeey").count()
+    assert rejected == stored
