@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from immolake import schemas
 from immolake.operators.keys import broadcast_if_small, max_id, number_rows, number_small
+from immolake.sources import files
 from immolake.sources import warehouse as W
 from immolake.session import checkpoint_root
 
@@ -215,7 +216,8 @@ def load_star(spark: SparkSession, clean: DataFrame, warehouse: str) -> DataFram
     by an anti join, so a rerun, or a rerun after a crash, adds nothing twice.
     """
     accepted, rejected = load_rejects(clean)
-    W.append(rejected, warehouse, W.REJECTED)
+    # Rejected rows replace those of the same batches, so a rerun does not repeat them.
+    files.write_batches(rejected, W.path(warehouse, W.REJECTED))
     dims = append_dimensions(spark, accepted, warehouse)
     return append_facts(spark, accepted, dims, warehouse)
 

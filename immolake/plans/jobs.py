@@ -438,7 +438,7 @@ def _extract_listings(spark: SparkSession, tables_dir: str, source: str, out_roo
     root = out_root or scratch_path(spark, "extracted")
     # Parsed once; the reliable checkpoint keeps both uses of it from re-parsing.
     parsed = _parsed(spark, tables_dir, source).checkpoint(eager=True)
-    extract.page_errors(parsed).write.mode("append").parquet(f"{root}/page_errors/{source}")
+    files.write_batches(extract.page_errors(parsed), f"{root}/page_errors/{source}")
     build = extract.listings_a if source == "avito" else extract.listings_b
     files.write_raw_batches(build(parsed), f"{root}/raw", source)
     return files.read_raw_batches(spark, f"{root}/raw/{source}", PROFILES[source].raw_schema)

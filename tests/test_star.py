@@ -86,8 +86,9 @@ def test_rejects_are_written_with_reason(spark, warehouse):
         row("u5", "b1"),
     ]
     star.load_star(spark, clean_rows(spark, rows), warehouse)
-    rejected = {r["url"]: r["reason"] for r in spark.read.parquet(W.path(warehouse, W.REJECTED)).collect()}
-    assert rejected == {"u1": "city", "u2": "month", None: "url", "u4": "type"}
+    star.load_star(spark, clean_rows(spark, rows), warehouse)
+    stored = spark.read.parquet(W.path(warehouse, W.REJECTED)).collect()
+    assert sorted((r["url"] or "", r["reason"]) for r in stored) == [("", "url"), ("u1", "city"), ("u2", "month"), ("u4", "type")]
     assert W.read(spark, warehouse, W.FACTS).count() == 1
 
 
