@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from immolake import schemas
@@ -161,3 +163,25 @@ def test_times_ignore_the_session_time_zone(spark):
         assert row["r"] == dt.datetime(2025, 3, 9, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def _to_int_brute_force(text):
+    """The lenient integer rule written out in plain Python."""
+    if text is None:
+        return None
+    t = text.strip(" \u00a0\u202f")
+    sign = ""
+    if t[:1] in "+-" and t[:1] != "":
+        sign, t = t[0], t[1:]
+    whole, dot, frac = t.partition(".")
+    if not whole or not all(c in "0123456789" for c in whole) or not all(c in "0123456789" for c in frac):
+        return None
+    value = int(sign + whole)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-. \u00a0\u202fx\u00e9", max_size=12), min_size=1, max_size=40))
+def test_to_int_matches_brute_force(spark, texts):
+    got = evaluate(spark, texts, to_int)
+    assert got == [_to_int_brute_force(t) for t in texts]
