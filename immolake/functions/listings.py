@@ -116,7 +116,8 @@ def relative_time(time: Column | str = "time", anchor: Column | str = "fetched_a
     minute = F.try_make_timestamp_ntz(
         F.year(shifted), F.month(shifted), F.dayofmonth(shifted), F.hour(shifted), F.minute(shifted), F.lit(0)
     )
-    return F.when(time.rlike(RELATIVE_AGE), minute)
+    # An age reaching before year 1 has no calendar date: NULL, like an unparsed age.
+    return F.when(time.rlike(RELATIVE_AGE) & (F.year(shifted) >= 1), minute)
 
 
 # ---- source B ---------------------------------------------------------------

@@ -185,3 +185,40 @@ def _to_int_brute_force(text):
 def test_to_int_matches_brute_force(spark, texts):
     got = evaluate(spark, texts, to_int)
     assert got == [_to_int_brute_force(t) for t in texts]
+
+
+_UNIT_DAYS = {"minute": 1 / 1440, "minutes": 1 / 1440, "heure": 1 / 24, "heures": 1 / 24, "jour": 1, "jours": 1,
+              "mois": 31, "an": 365, "ans": 365}
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(min_value=0, max_value=1500),
+            st.sampled_from(sorted(_UNIT_DAYS)),
+            st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2026, 12, 31)),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_relative_time_matches_datetime_arithmetic(spark, cases):
+    rows = [(f"il y a {n} {unit}", anchor) for n, unit, anchor in cases]
+    df = spark.createDataFrame(rows, "time string, fetched_at timestamp_ntz")
+    got = [r[0] for r in df.select(L.relative_time()).collect()]
+    expected = []
+    for n, unit, anchor in cases:
+        if unit.startswith("minute"):
+            age = dt.timedelta(minutes=n)
+        elif unit.startswith("heure"):
+            age = dt.timedelta(hours=n)
+        else:
+            age = dt.timedelta(days=n * _UNIT_DAYS[unit])
+        expected.append((anchor - age).replace(second=0, microsecond=0))
+    assert got == expected
+
+
+def test_relative_time_before_year_one_is_null(spark):
+    df = spark.createDataFrame([("il y a 3000 ans", dt.datetime(2025, 1, 1))], "time string, fetched_at timestamp_ntz")
+    assert df.select(L.relative_time()).first()[0] is None
