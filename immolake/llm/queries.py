@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm import curve_packing, similarity_join, threshold_topk, token_files, toxicity_grammar, url_templates
+from immolake.llm import curve_packing, paragraph_dedup, piece_sampling, repeated_strings, similarity_join, threshold_topk, token_files, toxicity_grammar, url_templates
 from immolake.llm.digest_index import DigestIndex
 from immolake.llm.texts import documents
 from immolake.session import scratch_path
@@ -82,3 +82,20 @@ def token_file_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return similarity_join.near_duplicates(documents(spark, tables_dir), size=2, percent=80)
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps once strings of 400 bytes that occur elsewhere are cut."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return repeated_strings.remove_repeats(docs, length=400).drop("text", "spans")
+
+
+def repeated_paragraphs_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the paragraphs and passages that an earlier one holds already."""
+    return paragraph_dedup.remove_repeated_paragraphs(documents(spark, tables_dir))
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and the text decoded from it."""
+    model = _tokenizer("piece_bpe_32k.model")
+    return piece_sampling.decode(piece_sampling.encode_sampled(documents(spark, tables_dir), model), model)

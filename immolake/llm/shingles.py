@@ -78,6 +78,11 @@ def minwise(sets: np.ndarray, counts: np.ndarray, functions: int, seed: int = 1)
     return out
 
 
+def one_bit_sketches(tokens: np.ndarray) -> np.ndarray:
+    """The lowest bits of each set's last 64 minwise tokens, as one signed integer."""
+    return np.packbits((tokens[:, -64:] & 1).astype(np.uint8), axis=1).view(np.int64).ravel()
+
+
 def set_digests(sets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two 64-bit sums that tell equal sets from different ones."""
     full, out = np.flatnonzero(counts), np.zeros((2, len(counts)), np.uint64)

@@ -10,6 +10,7 @@ out their pairs.  Links are confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.llm.components import components
-from immolake.llm.shingles import minwise, set_digests, shingles
+from immolake.llm.nodes import missed_pairs, node_pairs
+from immolake.llm.shingles import minwise, one_bit_sketches, set_digests, shingles
 from immolake.llm.texts import id_and_text, steps, stored
 from immolake.session import ship_package
 
@@ -25,9 +27,6 @@ from immolake.session import ship_package
 TREES = 24
 FIRST_TOKENS = 3
 MOST_TOKENS = 5
-SMALL = 12
-#: Of 64 one-bit tokens, similar sets differ in about 6 and unrelated ones in 32.
-MOST_BITS = 24
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -38,14 +37,13 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             sets, counts = shingles(batch.column("text"), size)
             tokens = minwise(sets, counts, TREES * MOST_TOKENS)
             first, second = set_digests(sets, counts)
-            bits = np.packbits((tokens[:, -64:] & 1).astype(np.uint8), axis=1).view(np.int64).ravel()
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "n": pa.array(counts.astype(np.int64)),
                     "set1": pa.array(first),
                     "set2": pa.array(second),
-                    "bits": pa.array(bits),
+                    "bits": pa.array(one_bit_sketches(tokens)),
                     "tokens": pa.array([row.tobytes() for row in tokens], pa.binary()),
                 }
             )
@@ -59,35 +57,17 @@ def _path(tree: F.Column, length: int) -> F.Column:
     return F.xxhash64(tree, F.substring("tokens", tree * (4 * MOST_TOKENS) + 1, F.lit(4 * length)))
 
 
-def _may_match(percent: int) -> F.Column:
-    """Whether two members of a node can be similar, by set sizes and sketches."""
-    sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
-    return sizes & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MOST_BITS)
-
-
 def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs to confirm, and the members of nodes that are still large at full path length."""
     members = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-    members = members.select("doc_id", "n", "bits", "tokens", "tree", _path(F.col("tree"), FIRST_TOKENS).alias("node"))
     found = []
     for length in range(FIRST_TOKENS, MOST_TOKENS + 1):
-        # Sizes and pivots are found by aggregation, so no node has to fit one task.
-        pivot = F.min_by(F.struct("doc_id", "n", "bits"), "doc_id").alias("pivot")
-        nodes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), pivot).where("size > 1")
-        sized = stored(members.join(nodes, "node"), "nodes")
-        small = sized.where(F.col("size") <= SMALL).select("node", "doc_id", "n", "bits")
-        pairs = small.alias("a").join(small.alias("b"), "node").where(F.col("a.doc_id") < F.col("b.doc_id"))
-        found.append(pairs.where(_may_match(percent)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
-        large = sized.where(F.col("size") > SMALL)
-        star = large.select(F.struct("doc_id", "n", "bits").alias("a"), F.col("pivot").alias("b"))
-        found.append(star.where("a.doc_id > b.doc_id").where(_may_match(percent)).select("b.doc_id", "a.doc_id"))
-        if length == MOST_TOKENS or large.isEmpty():
+        members = members.select("id", "n", "bits", "tokens", "tree", _path(F.col("tree"), length).alias("node"))
+        pairs, members = node_pairs(members, percent)
+        found.append(pairs)
+        if members.isEmpty():
             break
-        members = large.select("doc_id", "n", "bits", "tokens", "tree", _path(F.col("tree"), length + 1).alias("node"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return stored(pairs.distinct(), "pairs"), large
+    return stored(reduce(DataFrame.union, found).distinct(), "pairs"), members
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -106,7 +86,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     # The texts of a pivot go to all its pairs: the narrow side is joined first, and Spark splits a pivot with many pairs.
-    texts = id_and_text(docs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(id_and_text(docs).join(ids, "doc_id", "left_semi"), "texts")
     both = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -136,22 +117,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         ),
         "classes",
     )
-    pairs, crowded = _candidates(classes, percent)
+    pairs, crowded = _candidates(classes.withColumnRenamed("doc_id", "id"), percent)
     links = _confirmed(pairs, docs, size, percent)
     groups = components(links)
 
-    # Members of crowded nodes that their pivot didn't link are compared with the whole node.
-    group = lambda c, name: groups.select(F.col("node").alias(c), F.col("component").alias(name))
-    placed = (
-        crowded.select("node", "doc_id", "n", "bits", F.col("pivot.doc_id").alias("pivot_id"))
-        .join(group("doc_id", "own"), "doc_id", "left")
-        .join(group("pivot_id", "main"), "pivot_id", "left")
-        .withColumn("own", F.coalesce("own", "doc_id"))
-    )
-    apart = stored(placed.where(F.col("own") != F.coalesce("main", "pivot_id")), "apart")
-    if not apart.isEmpty():
-        met = apart.alias("a").join(placed.alias("b"), "node").where((F.col("a.own") != F.col("b.own")) & _may_match(percent))
-        rest = met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    rest = missed_pairs(crowded, groups, percent)
+    if not rest.isEmpty():
         groups = components(links.union(_confirmed(rest, docs, size, percent)))
 
     of_class = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
