@@ -38,6 +38,16 @@ class DigestIndex:
         """``digest``, ``keep_id`` (the document that stays) and ``group_size`` (its copies when added, itself included)."""
         return self._spark.table(self._table)
 
+    def _missing(self, rows: DataFrame) -> DataFrame:
+        """Rows whose ``digest`` the index lacks.
+
+        This is an anti join, written as an outer join with a filter: Spark
+        would move a ``left_anti`` join below the aggregation that reduces
+        copies, and then shuffle every copy of a common text to one task.
+        """
+        known = self.read().select("digest", F.lit(True).alias("_known")).hint("merge")
+        return rows.join(known, "digest", "left").where("_known is null").drop("_known")
+
     def add(self, docs: DataFrame) -> None:
         """Append the digests of ``docs`` that the index lacks.
 
@@ -49,7 +59,7 @@ class DigestIndex:
         groups = docs.groupBy(text_digest().alias("digest")).agg(
             F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
         )
-        self._save(groups.join(self.read().select("digest").hint("merge"), "digest", "left_anti"))
+        self._save(self._missing(groups))
 
     def annotate(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` with the index entry of its text.
@@ -76,6 +86,5 @@ class DigestIndex:
         several identical rows.
         """
         row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-        first = docs.groupBy(text_digest().alias("_digest")).agg(F.max_by(row, F.coalesce("doc_id", F.lit(-(2**63)))).alias("_row"))
-        known = self.read().select(F.col("digest").alias("_digest")).hint("merge")
-        return first.join(known, "_digest", "left_anti").select("_row.*")
+        newest = F.max_by(row, F.coalesce("doc_id", F.lit(-(2**63))))
+        return self._missing(docs.groupBy(text_digest().alias("digest")).agg(newest.alias("_row"))).select("_row.*")
