@@ -41,15 +41,35 @@ def _digests(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tupl
     """Two independent digests of strings of at least eight bytes, given by start and length."""
     one = mixed(lengths.astype(np.uint64))
     two = one * _ODD
-    last = starts + lengths - 8
+    last, least = starts + lengths - 8, int(lengths.min()) if len(lengths) else 8
     for at in range(0, int(lengths.max(initial=8)), 8):
-        word = words[np.minimum(starts + at, last)]
-        one = mixed(one + word)
-        two = (two ^ word) * _ODD
-        two ^= two >> np.uint64(29)
+        # Strings that have ended already must not depend on the longer ones beside them.
+        open_ = slice(None) if at < least else np.flatnonzero(at < lengths)
+        word = words[np.minimum(starts[open_] + at, last[open_])]
+        one[open_] = mixed(one[open_] + word)
+        next_ = (two[open_] ^ word) * _ODD
+        two[open_] = next_ ^ (next_ >> np.uint64(29))
     return one, mixed(two)
 
 
+def _string_digests(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent digests of the string of ``length`` bytes from every position.
+
+    Digests of strings twice as long follow from those of both halves; two
+    overlapping strings make up the full length.
+    """
+    found = []
+    for salt in (_ODD, np.uint64(0xD6E8FEB86659FD93)):
+        digest, known = mixed(words ^ salt), 8
+        while known < length:
+            step = min(known, length - known)
+            joined = digest * salt
+            joined[:-step] += digest[step:]
+            digest, known = mixed(joined), known + step
+        found.append(digest)
+    return found[0], found[1]
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of ``width`` values from each position on."""
     blocks = np.full((-(-len(values) // width) + 1) * width, np.iinfo(values.dtype).max, values.dtype)
@@ -182,7 +202,10 @@ def _open_strings(anchors: _Anchors, told: pa.Table) -> tuple[np.ndarray, np.nda
     settled = _among(anchors.stretch, _known(told, STRETCH))
     speaks = _among(anchors.stretch, _known(told, STRETCH + 10))
     mixed_core = _among(anchors.core, _known(told, CORE))
-    return settled, mixed_core & (~settled | speaks)
+    # Of equal stretches in these texts, one speaks for all.
+    once = np.zeros(len(settled), bool)
+    once[np.unique(anchors.stretch, return_index=True)[1]] = True
+    return settled, mixed_core & (~settled | speaks & once)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -238,18 +261,19 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             low, high = anchors.low[chosen], anchors.high[chosen]
             if not len(low):
                 continue
-            # Stretches that follow each other are one.
-            first = np.append(True, low[1:] != high[:-1] + 1)
-            low, high = low[first], high[np.append(first[1:], True)]
-            sizes = high - low + length
-            # All open stretches, end to end; only the strings that an anchor answers for count as places.
-            words = words_at(anchors.flat[ragged(low, sizes)])
-            starts = ragged(np.cumsum(sizes) - sizes, sizes - length + 1)
+            # All open stretches, end to end, with overlapping ones as one; only the strings
+            # that an anchor answers for count as places.
+            first = np.append(True, low[1:] >= high[:-1] + length)
+            begin, end = low[first], high[np.append(first[1:], True)] + length
+            sizes = end - begin
+            words = words_at(anchors.flat[ragged(begin, sizes)])
+            moved = (np.cumsum(sizes) - sizes - begin)[np.cumsum(first) - 1]
+            starts = ragged(low + moved, high - low + 1)
             order = suffix_array(words, length)
             group = np.empty(len(order), np.int64)
             group[order] = np.cumsum(common_prefixes(words, order, sizes) < length)
             _, first, counts = np.unique(group[starts], return_index=True, return_counts=True)
-            one, two = _digests(words, starts[first], np.full(len(first), length))
+            one, two = (digest[starts[first]] for digest in _string_digests(words, length))
             out += send(STRING, left.column("_shard")[0].as_py(), two, [one, counts.astype(np.uint64)])
         return pa.Table.from_pylist(out, _SENT)
 
@@ -259,8 +283,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             anchors = _Anchors(batch.column("text"), length)
             settled, chosen = _open_strings(anchors, told)
             starts = anchors.strings(chosen & ~settled)
-            one, _ = _digests(anchors.words, starts, np.full(len(starts), length))
-            starts = starts[_among(one, _known(told, STRING))]
+            if len(starts):
+                starts = starts[_among(_string_digests(anchors.words, length)[0][starts], _known(told, STRING))]
             low = np.concatenate([anchors.low[settled], starts])
             high = np.concatenate([anchors.high[settled], starts]) + length
             change = np.bincount(low, minlength=len(anchors.flat) + 1) - np.bincount(high, minlength=len(anchors.flat) + 1)

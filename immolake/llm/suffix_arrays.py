@@ -35,7 +35,7 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
         suffixes = order[open_]
         group = rank[suffixes]
         beyond = rank[np.minimum(suffixes + known, len(order))]
-        again = np.argsort(group * (len(order) + 1) + beyond + 1, kind="stable")
+        again = np.argsort(group * (len(order) + 1) + beyond + 1)
         suffixes, group, beyond = suffixes[again], group[again], beyond[again]
         order[open_] = suffixes
         split = np.ones(len(open_), bool)
