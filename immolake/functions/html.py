@@ -101,6 +101,7 @@ class _TreeBuilder(HTMLParser):
     """
 
     def __init__(self):
+        self.after_comment = False
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.open: list[Node] = [self.root]
@@ -141,7 +142,16 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        # The parser hands over a text with a bare "<" in pieces; only a tag or a comment ends a text.
+        siblings = self.open[-1].children
+        if siblings and isinstance(siblings[-1], str) and not self.after_comment:
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
 
     def _close_open(self, tag: str, stop_at: tuple[str, ...]):
         if not self.open_count.get(tag):

@@ -67,7 +67,7 @@ def total_area_a(c: Column | str = "total_area") -> Column:
 def price_a(c: Column | str = "price") -> Column:
     c = col_of(c)
     return F.when(c == PRICE_NOT_GIVEN_A, F.lit(None).cast("int")).otherwise(
-        to_int(F.regexp_replace(strip_spaces(c), "DH$", ""))
+        to_int(F.regexp_replace(strip_spaces(c), r"DH\z", ""))
     )
 
 

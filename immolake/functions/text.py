@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SPACE_CLASS = "[ \u00a0\u202f]"
 
 # Optional sign, digits, optional dot and digits; group 1 is the integer part.
-_INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+_INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def col_of(c: Column | str) -> Column:
 
 def trim_spaces(c: Column | str) -> Column:
     """Trim ASCII, U+00A0 and U+202F spaces at both ends."""
-    return F.regexp_replace(col_of(c), f"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")
+    return F.regexp_replace(col_of(c), f"^{SPACE_CLASS}+|{SPACE_CLASS}+\\z", "")
 
 
 def strip_spaces(c: Column | str) -> Column:

@@ -23,10 +23,6 @@ DEFAULT_VALUE_COLUMNS = {
     "listings_b_raw": ("type", "city", "neighborhood"),
 }
 
-# Largest number of attribute keys turned into columns.
-MAX_WIDE_KEYS = 1000
-
-
 def value_counts(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Count per non-NULL value of each column; rank 1 is the most frequent (ties by value)."""
     pairs = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "value")
@@ -91,16 +87,14 @@ def attribute_keys(raw: DataFrame, source: str) -> DataFrame:
     ).select(F.lit(source).alias("source"), "key", "rows_with_key", "occurrences")
 
 
-def widen_attributes(raw: DataFrame, source: str) -> DataFrame:
+def widen_attributes(raw: DataFrame, source: str, keys: list[str] | None = None) -> DataFrame:
     """One column per discovered attribute key (the last value of that key), NULL where absent.
 
-    The key vocabulary is small (site attribute names); it is collected once
-    and refused beyond ``MAX_WIDE_KEYS`` rather than cut.
+    ``keys`` chooses the columns; without it every key of the site's
+    vocabulary becomes one.
     """
-    found = attribute_keys(raw, source).select("key").orderBy("key").limit(MAX_WIDE_KEYS + 1)
-    keys = [r["key"] for r in found.collect()]
-    if len(keys) > MAX_WIDE_KEYS:
-        raise ValueError(f"more than {MAX_WIDE_KEYS} attribute keys; widen a chosen subset instead")
+    if keys is None:
+        keys = [r["key"] for r in attribute_keys(raw, source).select("key").orderBy("key").collect()]
     return raw.select(
         F.lit(source).alias("source"),
         "batch_file",
@@ -113,9 +107,10 @@ def column_names(keys: list[str]) -> list[str]:
     """Column names for keys; keys equal but for case get a `` (2)``, `` (3)`` .. suffix.
 
     Spark resolves column names case-insensitively, while attribute keys are
-    case-sensitive, so ``Secteur`` and ``secteur`` need distinct names.
+    case-sensitive, so ``Secteur`` and ``secteur`` need distinct names.  So
+    do keys named like the columns that identify a listing.
     """
-    seen: dict[str, int] = {}
+    seen = {"source": 1, "batch_file": 1, "url": 1}
     names = []
     for k in keys:
         n = seen.get(k.lower(), 0) + 1

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +132,7 @@ def load_rejects(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.coalesce(
         *[F.when(F.col(c).isNull(), F.lit(c)) for c in ("url", "city", "type", "year", "source")],
         F.when(~F.coalesce(F.col("month").between(1, 12), F.lit(False)), F.lit("month")),
+        *[F.when(~F.col(c).between(0, 1), F.lit(c)) for c in schemas.FACT_FLAG_COLUMNS],
     )
     tagged = clean.withColumn("reason", reason)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
@@ -207,6 +209,17 @@ def loaded_months(keyed: DataFrame) -> list[int] | None:
     return sorted(r["date_id"] for r in months)
 
 
+def keep_rejects(rejected: DataFrame, path: str) -> None:
+    """Add rejected rows that are not stored yet, so parts of a batch add up and a rerun repeats nothing."""
+    try:
+        stored = rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+        rejected = rejected.exceptAll(stored.select(*rejected.columns))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    files.clustered(rejected, "batch_file").write.mode("append").partitionBy("batch_file").parquet(path)
+
+
 def load_star(spark: SparkSession, clean: DataFrame, warehouse: str) -> DataFrame:
     """Append clean listings to the warehouse; returns the appended facts.
 
@@ -216,8 +229,7 @@ def load_star(spark: SparkSession, clean: DataFrame, warehouse: str) -> DataFram
     by an anti join, so a rerun, or a rerun after a crash, adds nothing twice.
     """
     accepted, rejected = load_rejects(clean)
-    # Rejected rows replace those of the same batches, so a rerun does not repeat them.
-    files.write_batches(rejected, W.path(warehouse, W.REJECTED))
+    keep_rejects(rejected, W.path(warehouse, W.REJECTED))
     dims = append_dimensions(spark, accepted, warehouse)
     return append_facts(spark, accepted, dims, warehouse)
 

@@ -27,7 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "immol
         # Generated methods above the JIT's 8000-byte limit would run interpreted;
         # such stages fall back to split projections instead.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
-        # max(id) and row counts of stored tables are answered from Parquet footers.
+        # Row counts of stored tables are answered from Parquet footers.
         .config("spark.sql.parquet.aggregatePushdown", "true")
         # On one machine, listing a few hundred batch folders is cheaper on the driver
         # than as a distributed job; clusters on object stores keep the default.
@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         root = tempfile.mkdtemp(prefix="immolake-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

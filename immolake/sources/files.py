@@ -7,8 +7,9 @@ partition overwrite); other batches in the same folder are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from immolake import schemas
 
@@ -88,13 +89,21 @@ def read_raw_batches(spark: SparkSession, path: str, schema, layout: str = "line
     """
     if layout not in ("lines", "array"):
         raise ValueError("layout must be 'lines' or 'array'")
-    return (
-        spark.read.schema(schema)
+    fields = [StructField(f.name, StringType()) if f.name == "attributes" else f for f in schema.fields]
+    raw = (
+        spark.read.schema(StructType(fields))
         .option("multiLine", layout == "array")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
         .json(path)
-        .select(*schema.fieldNames())
     )
+    return raw.withColumn("attributes", attribute_pairs("attributes")).select(*schema.fieldNames())
+
+
+def attribute_pairs(text: str) -> Column:
+    """Key/value pairs of attributes stored as JSON: a list of pairs, or an object as crawlers write it."""
+    pairs = F.from_json(text, "array<struct<key: string, value: string>>")
+    fields = F.map_entries(F.from_json(text, "map<string, string>"))
+    return F.when(F.ltrim(F.col(text)).startswith("{"), fields).otherwise(pairs)
 
 
 def export_clean_csv(clean: DataFrame, root: str) -> str:
@@ -131,8 +140,13 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(schemas.CLEAN)
         .option("header", True)
         .option("enforceSchema", False)
+        # Values may hold line breaks; with the separator named, carriage returns in them stay as they are.
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("encoding", "UTF-8")
-        .option("nullValue", "")
+        # An empty field is NULL and "" an empty text, so NULL needs a mark that no text equals.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -66,3 +66,25 @@ def test_csv_export_of_nothing_reads_back_empty(spark, small_dir, tmp):
 
     out = jobs.export_clean_csv(spark, small_dir, batch_file="no-such-batch.json", export_root=os.path.join(tmp, "e"))
     assert out.count() == 0
+
+
+def test_crawler_attributes_as_object(spark, tmp):
+    # A crawler export made up for the test: attributes are one JSON object.
+    folder = os.path.join(tmp, "raw", "avito", "batch_file=2024-05-01T10-00-00+00-00.json")
+    os.makedirs(folder)
+    item = {"url": "https://www.annonces-a.example/1", "title": "a\nb", "attributes": {"Secteur": "Hay Riad", "Étage": "3"}}
+    with open(os.path.join(folder, "part.json"), "w", encoding="utf-8") as fh:
+        json.dump([item, {"url": "u2"}], fh, indent=2)
+    df = files.read_raw_batches(spark, os.path.join(tmp, "raw", "avito"), schemas.RAW_A, layout="array")
+    clean = {r["url"]: r for r in conform.clean_source_a(df).collect()}
+    assert (clean[item["url"]]["neighborhood"], clean[item["url"]]["floor"]) == ("Hay Riad", 3)
+    assert clean["u2"]["neighborhood"] is None
+
+
+def test_csv_keeps_line_breaks_quotes_and_backslashes(spark, odd_dir, tmp):
+    values = ["a\nb", "a\rb", "a\r\nb", 'say "x"', "back\\slash\\", 'both \\" ', ""]
+    some = read_table(spark, odd_dir, "clean_listings").limit(1).drop("city")
+    clean = some.crossJoin(spark.createDataFrame([(v,) for v in values], "city string"))
+    files.export_clean_csv(clean, os.path.join(tmp, "breaks"))
+    back = files.read_clean_csv(spark, os.path.join(tmp, "breaks"))
+    assert sorted(r["city"] for r in back.collect()) == sorted(values)

@@ -181,7 +181,7 @@ def _to_int_brute_force(text):
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(alphabet="0123456789+-. \u00a0\u202fx\u00e9", max_size=12), min_size=1, max_size=40))
+@given(st.lists(st.text(alphabet="0123456789+-. \n\r\u00a0\u202fx\u00e9", max_size=12), min_size=1, max_size=40))
 def test_to_int_matches_brute_force(spark, texts):
     got = evaluate(spark, texts, to_int)
     assert got == [_to_int_brute_force(t) for t in texts]
