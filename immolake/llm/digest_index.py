@@ -7,13 +7,13 @@ by a sort-merge anti join that shuffles only the new side, and appended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COLUMNS = "digest string, keep_id bigint, group_size bigint"
 
 
-def text_digest(text: str = "text") -> F.Column:
+def text_digest(text: str = "text") -> Column:
     """SHA-256 of the unchanged text in UTF-8, lowercase hex; NULL counts as empty."""
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.llm.texts import stored
@@ -13,7 +13,7 @@ SMALL = 12
 MOST_BITS = 24
 
 
-def _may_match(percent: int) -> F.Column:
+def _may_match(percent: int) -> Column:
     """Whether two members of a node can be similar, by set sizes and sketches."""
     sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
     return sizes & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MOST_BITS)

@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.llm.components import components
@@ -52,17 +52,19 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return stored(id_and_text(docs).mapInArrow(sketch, schema), "sketches")
 
 
-def _path(tree: F.Column, length: int) -> F.Column:
+def _node(length: int) -> Column:
     """Key of the node that a document reaches with ``length`` tokens in a tree."""
-    return F.xxhash64(tree, F.substring("tokens", tree * (4 * MOST_TOKENS) + 1, F.lit(4 * length)))
+    return F.xxhash64("tree", F.substring("path", 1, 4 * length))
 
 
 def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs to confirm, and the members of nodes that are still large at full path length."""
-    members = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    # Each row takes along only the tokens of its own tree.
+    path = F.substring("tokens", F.col("tree") * (4 * MOST_TOKENS) + 1, F.lit(4 * MOST_TOKENS))
+    members = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).withColumn("path", path)
     found = []
     for length in range(FIRST_TOKENS, MOST_TOKENS + 1):
-        members = members.select("id", "n", "bits", "tokens", "tree", _path(F.col("tree"), length).alias("node"))
+        members = members.select("id", "n", "bits", "tree", "path", _node(length).alias("node"))
         pairs, members = node_pairs(members, percent)
         found.append(pairs)
         if members.isEmpty():

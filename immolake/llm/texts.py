@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from immolake.session import scratch_path
 
 #: Text that one vectorised step takes at once; several arrays of 8 bytes per text byte must fit beside it.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immolake.session import ship_package
@@ -23,7 +23,7 @@ QUERIES = 1024
 _LARGEST = 2**31 - 1
 
 
-def whole_components(vector: str, scale: int = 256) -> F.Column:
+def whole_components(vector: str, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component; NULL for a vector that is NULL or holds NULL, NaN or infinity.
 
     Values beyond 32 bits saturate.

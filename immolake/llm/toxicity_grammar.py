@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immolake.llm.texts import steps
+from immolake.llm.texts import steps, stored
 from immolake.session import ship_package
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
@@ -147,10 +147,12 @@ def fit(labelled: DataFrame, sample_rows: int = 12_000, seed: int = 0) -> Toxici
     rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int")).where("toxic in (0, 1)")
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     share = {label: min(1.0, sample_rows / n) for label, n in sizes.items()}
+    place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30))
     kept = F.lit(False)
     for label, part in share.items():
-        kept = kept | ((F.col("toxic") == label) & (F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(part * (1 << 30))))
-    sample = rows.where(kept)
+        kept = kept | ((F.col("toxic") == label) & (place < int(part * (1 << 30))))
+    # The first filter needs the text alone, so Spark can apply it before texts meet their labels.
+    sample = stored(rows.where(place < int(max(share.values(), default=0) * (1 << 30))).where(kept), "labelled")
 
     terms = F.udf(lambda text: list(_terms(text)), "array<string>")
     toxic, clean = (max(1, sizes.get(label, 0)) * share.get(label, 1) for label in (1, 0))
