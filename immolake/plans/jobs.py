@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators import conform, enrich, extract, fields, incremental, market, profiling, quality, star
+from immolake.operators import conform, enrich, extract, fields, incremental, market, profiling, quality, star, withdrawn
 from immolake.operators.keys import max_id, number_rows
 from immolake.profiles import PROFILES
 from immolake.session import checkpoint_root, scratch_path
@@ -84,6 +84,11 @@ def seller_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.seller_share(_t(spark, tables_dir, "listings_a_raw"))
 
 
+def withdrawn_listings(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
+    """Listings absent from the latest ``n`` batches of their source, to estimate sales and withdrawals."""
+    return withdrawn.withdrawn_listings(_t(spark, tables_dir, "listings_a_raw"), _t(spark, tables_dir, "listings_b_raw"), n)
+
+
 def approx_distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct source-A listings per city and batch month."""
     return market.approx_distinct_listings(_t(spark, tables_dir, "listings_a_raw"))
