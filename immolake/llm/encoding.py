@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from immolake.llm.texts import ragged
 
 #: Distinct words that a worker remembers; when full, it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 _SPACE = r"[\s\p{Z}\x{0b}\x{1c}-\x{1f}\x{85}]"
 
@@ -37,10 +38,13 @@ class WordEncoder:
         self._ids = np.zeros(0, np.int32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
-        return ids, lengths
+        # The library returns large objects, so only a few texts are held at once.
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), 10_000):
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _codes_of(self, words: list[str]) -> np.ndarray:
         """Positions of the words in the store, which takes up those not seen before."""
