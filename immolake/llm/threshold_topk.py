@@ -46,30 +46,31 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k:
         used = np.flatnonzero(query)
         weights = query[used]
         # A negative weight favours small components, so its list is read from the other end.
-        order = np.where((weights > 0)[:, None], lists[used], lists[used, ::-1])
-        met = np.zeros(n, bool)
-        met[keys == own[i]] = True
-        best, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        falling = weights > 0
+        met = keys == own[i]
+        best, scores = np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
         depth, before = 16, 0
         while True:
             depth = min(depth, n)
-            fresh = np.zeros(n, bool)
-            fresh[order[:, before:depth]] = True
-            if not len(used):
-                fresh[:] = True
+            fresh = np.full(n, not len(used))
+            fresh[lists[used[falling], before:depth]] = True
+            fresh[lists[used[~falling], n - depth : n - before]] = True
             new = np.flatnonzero(fresh & ~met)
             met |= fresh
             best = np.concatenate([best, new])
             scores = np.concatenate([scores, vectors[new] @ query])
+            if len(best) > k:
+                ahead = scores >= np.partition(scores, -k)[-k]
+                best, scores = best[ahead], scores[ahead]
             first = np.lexsort((keys[best], -scores))[:k]
             best, scores = best[first], scores[first]
-            if depth == n or not len(used):
+            if met.all():
                 break
-            bound = int(weights @ vectors[order[:, depth - 1], used])
-            if len(best) == k and bound < scores[-1]:
+            last = np.where(falling, lists[used, depth - 1], lists[used, n - depth])
+            if len(best) == k and weights @ vectors[last, used] < scores[-1]:
                 break
             before, depth = depth, depth * 2
-        yield i, best, scores
+        yield i, best, scores.astype(np.int64)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -118,7 +119,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     np.frombuffer(batch.column(c)[row].as_py(), t)
                     for c, t in (("ids", "i8"), ("data", "i4"), ("lists", "i4"), ("query_ids", "i8"), ("query_data", "i4"))
                 )
-                data, asked = (x.reshape(-1, width).astype(np.int64) for x in (data, asked))
+                # Floating-point products are faster, and exact as long as every sum fits 53 bits.
+                largest = float(np.abs(data.astype(np.int64)).max(initial=0)) * float(np.abs(asked.astype(np.int64)).max(initial=0))
+                kind = np.float64 if largest * width < 2**53 else np.int64
+                data, asked = (x.reshape(-1, width).astype(kind) for x in (data, asked))
                 found = list(search_block(asked, data, lists.reshape(width, -1), k, ids, own))
                 counts = [len(best) for _, best, _ in found]
                 yield pa.record_batch(
