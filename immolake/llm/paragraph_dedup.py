@@ -27,10 +27,10 @@ from immolake.session import ship_package
 SHINGLE = 5
 #: 16 bands of 3 tokens find a pair of similarity 0.8 with probability 0.99999.
 BANDS, TOKENS = 16, 3
-#: Shorter lines (headings, list items, set phrases) may repeat.
-LEAST_WORDS = 10
-#: Every run of 48 words holds an anchored passage of 18 words.
-PASSAGE, WINDOW = 18, 31
+#: Shorter lines (headings, list items, license lines, set phrases) may repeat.
+LEAST_WORDS = 32
+#: Every run of 50 words holds an anchored passage of 32 words.
+PASSAGE, WINDOW = 32, 19
 
 _UNITS = "doc_id bigint, text_key bigint, start bigint, end bigint, id bigint"
 
@@ -142,7 +142,8 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
     (paragraphs cut) and ``repeats`` (their first and end bytes in the old text,
     overlapping ones as they are).  "Earlier" means a smaller ``doc_id``
     (NULL first), then a smaller position.  NULL texts count as empty;
-    identical rows keep or lose the same paragraphs.
+    identical rows keep or lose the same paragraphs.  Lines and passages of
+    fewer than ``LEAST_WORDS`` words stay, however often they repeat.
     """
     ship_package(docs.sparkSession)
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))

@@ -156,10 +156,12 @@ def test_large_group_of_near_copies_is_one_component(spark):
 def test_repeated_paragraphs_lose_later_copies(spark):
     rng = random.Random(4)
     passage, line = prose(rng, 51), prose(rng, 60)
-    texts = [f"{prose(rng, 40)} {passage} {prose(rng, 40)}", f"{prose(rng, 40)} {passage}", line, f"{line} more\nlast", prose(rng, 99), None]
+    # The short line stands in two texts and stays in both.
+    short = prose(rng, 12)
+    texts = [f"{prose(rng, 40)} {passage} {prose(rng, 40)}", f"{prose(rng, 40)} {passage}", line, f"{line} more\nlast", f"{short}\n{prose(rng, 99)}", None, f"{prose(rng, 70)}\n{short}"]
     got = paragraph_dedup.remove_repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
     found = {r.doc_id: r for r in got.collect()}
-    assert [found[i].n_repeated > 0 for i in range(6)] == [False, True, False, True, False, False]
+    assert [found[i].n_repeated > 0 for i in range(7)] == [False, True, False, True, False, False, False]
     assert found[0].text == texts[0] and found[3].text == "\nlast" and found[5].text == ""
 
 
