@@ -22,18 +22,20 @@ def _may_match(percent: int) -> Column:
 def node_pairs(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` to confirm, and the members of large nodes with their pivot.
 
-    ``members`` holds ``node``, ``id``, ``n`` (set size) and ``bits``
-    (sketch).  Large nodes are compared with one pivot only, their smallest id.
+    ``members`` holds ``node``, ``id``, ``n`` (set size), ``bits`` (sketch)
+    and ``copies`` (how many equal sets the member stands for).  Large nodes
+    are compared with one pivot only: the member with most copies, as near
+    copies are more alike to their common source than to each other.
     """
     # Sizes and pivots are found by aggregation, so no node has to fit one task.
-    pivot = F.min_by(F.struct("id", "n", "bits"), "id").alias("pivot")
+    pivot = F.min_by(F.struct("id", "n", "bits"), F.struct(-F.col("copies"), "id")).alias("pivot")
     nodes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), pivot).where("size > 1")
     sized = stored(members.join(nodes, "node"), "nodes")
     small = sized.where(F.col("size") <= SMALL).select("node", "id", "n", "bits")
     pairs = small.alias("a").join(small.alias("b"), "node").where(F.col("a.id") < F.col("b.id")).where(_may_match(percent))
     large = sized.where(F.col("size") > SMALL).drop("size")
-    star = large.select(F.struct("id", "n", "bits").alias("b"), F.col("pivot").alias("a")).where("a.id < b.id")
-    ids = [F.col("a.id").alias("a"), F.col("b.id").alias("b")]
+    star = large.select(F.struct("id", "n", "bits").alias("b"), F.col("pivot").alias("a")).where("a.id != b.id")
+    ids = [F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")]
     return pairs.select(*ids).union(star.where(_may_match(percent)).select(*ids)), large
 
 
@@ -51,5 +53,7 @@ def missed_pairs(large: DataFrame, groups: DataFrame, percent: int) -> DataFrame
         .withColumns({"own": F.coalesce("own", "id"), "main": F.coalesce("main", "pivot_id")})
     )
     apart = placed.where("own != main")
-    met = apart.alias("a").join(placed.alias("b"), "node").where((F.col("a.own") != F.col("b.own")) & _may_match(percent))
-    return stored(met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "missed")
+    # Two members that are both apart meet twice; one of these is enough.
+    once = (F.col("b.own") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
+    met = apart.alias("a").join(placed.alias("b"), "node").where((F.col("a.own") != F.col("b.own")) & once & _may_match(percent))
+    return stored(met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct(), "missed")

@@ -151,7 +151,7 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     lines = keyed.select("text").mapInArrow(_bands, "node bigint, id bigint, n bigint, bits bigint")
     # Equal lines meet in every node; one of them is enough there.
-    pairs, crowded = node_pairs(lines.distinct(), percent)
+    pairs, crowded = node_pairs(lines.groupBy("node", "id", "n", "bits").agg(F.count(F.lit(1)).alias("copies")), percent)
     links = _confirmed(stored(pairs.distinct(), "line-pairs"), keyed, percent)
     groups = components(links)
     rest = missed_pairs(crowded, groups, percent)

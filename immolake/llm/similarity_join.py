@@ -64,7 +64,7 @@ def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     members = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).withColumn("path", path)
     found = []
     for length in range(FIRST_TOKENS, MOST_TOKENS + 1):
-        members = members.select("id", "n", "bits", "tree", "path", _node(length).alias("node"))
+        members = members.select("id", "n", "bits", "copies", "tree", "path", _node(length).alias("node"))
         pairs, members = node_pairs(members, percent)
         found.append(pairs)
         if members.isEmpty():
@@ -115,7 +115,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     filled = sketches.where("n > 0 and doc_id is not null")
     classes = stored(
         filled.groupBy("set1", "set2").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("tokens").alias("tokens")
+            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")
         ),
         "classes",
     )
