@@ -19,6 +19,8 @@ from immolake.llm.texts import documents, stored
 
 #: Documents that score at least this much are rejected.
 TOXIC = 0.5
+#: Bytes of a string that may not repeat: more than 50 words of prose take at least as many, a license line far fewer.
+REPEATED_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the long strings that several of them share."""
-    cut = repeated_strings.remove_repeats(docs)
+    cut = repeated_strings.remove_repeats(docs, length=REPEATED_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

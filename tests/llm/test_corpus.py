@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from immolake.llm import (
     curve_packing,
     paragraph_dedup,
@@ -104,6 +105,18 @@ def test_repeated_strings_match_counting(docs, rows, length):
     assert sorted(map(str, map(tuple, got.select(*columns).collect()))) == sorted(map(str, expected))
 
 
+def test_pipeline_cuts_shared_passages_but_no_license_lines(spark):
+    rng = random.Random(9)
+    # Made-up passage of 51 short words, well under 400 bytes.
+    passage = " ".join(rng.choice(["stone", "maple", "in", "the", "amber", "of", "cloud"]) for _ in range(51))
+    license_line = "This work is licensed under the GNU General Public License, version 3."
+    texts = [f"{prose(rng, 60)}\n{passage}\n{prose(rng, 60)}\n{license_line}" for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id bigint, text string, n_chars bigint")
+    got = [r.text for r in corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()]
+    assert len(got) == 2 and len(passage) < 400
+    assert all(passage not in text and license_line in text for text in got)
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(2)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(400, 460)] + [(5, 5)]
