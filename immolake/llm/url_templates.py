@@ -2,6 +2,8 @@
 
 Per host, paths form a tree of segments.  Segments that vary (numbers, long
 identifiers, rare siblings) become wildcards, so many pages share a template.
+A rare sibling whose labelled pages are clearly better or worse than its
+parent's keeps its name.
 A branch that does not differ from its parent in labelled pages is merged
 into it.  A template is rejected when most of its labelled pages are bad,
 after smoothing towards the share in the whole table.
@@ -9,14 +11,17 @@ after smoothing towards the share in the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.llm.texts import stored
 
 DEPTH = 4
-#: A sibling below this share of its parent's pages is variable.
+#: A sibling below this share of its parent's pages is variable, unless its labelled pages stand out.
 RARE = 0.01
+#: Standard deviations between the shares of bad pages of a rare sibling that stands out and of its parent.
+#: A parent can have thousands of siblings, and few of them should get this far by chance.
+STANDS_OUT = 4
 #: Labelled pages that the share of bad pages of the whole table stands for.
 PRIOR = 10.0
 REJECT = 0.5
@@ -49,6 +54,11 @@ def _levels(path: Column) -> list[Column]:
     return [F.when(level(i).rlike(_VARIABLE), F.lit("*")).otherwise(level(i)) for i in range(DEPTH)]
 
 
+def _spread(share: Column, pages: Column) -> Column:
+    """Standard deviation of the share of bad ones among so many labelled pages."""
+    return F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / pages)
+
+
 def judge_pages(pages: DataFrame) -> DataFrame:
     """The template of each page and how it is judged.
 
@@ -66,39 +76,31 @@ def judge_pages(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
 
-    # From the root down: siblings with few of their parent's pages become one wildcard branch.
-    # What stays is at most 1 / RARE branches per parent.
-    for i in range(DEPTH):
+    # From the root down: a branch keeps its own share of bad pages only if it differs from its parent's by more than
+    # chance.  Its children with few of its pages become one wildcard branch, unless their labels stand out.
+    totals = tree.agg(F.sum("labelled").alias("_n"), F.sum("bad").alias("_b"))
+    prior = F.when(F.col("_n") > 0, F.col("_b") / F.col("_n")).otherwise(0.0)
+    tree = tree.crossJoin(totals.select(prior.alias("bad_share")))
+    for i in range(DEPTH + 1):
         tree = stored(tree, "url-tree")
         above = ["_host", *kept[:i]]
-        children = tree.groupBy(*above, raw[i]).agg(F.sum("pages").alias("_child"))
-        parents = tree.groupBy(*above).agg(F.sum("pages").alias("_parent"))
-        common = children.join(parents, above).where(F.col("_child") >= RARE * F.col("_parent"))
-        tree = tree.join(common.select(*above, raw[i], F.col(raw[i]).alias(kept[i])), [*above, raw[i]], "left").fillna("*", [kept[i]])
-
-    # From the leaves up: a branch keeps its own share of bad pages only if it differs from its parent's by more
-    # than chance.  A host has a bounded number of templates here, whatever its number of pages.
-    tree = stored(tree, "url-tree")
-    leaves = tree.groupBy("_host", *kept).agg(F.sum("labelled").alias("n0"), F.sum("bad").alias("b0"))
-    totals = leaves.agg(F.sum("n0").alias("n_all"), F.sum("b0").alias("b_all"))
-    leaves = leaves.crossJoin(totals)
-    prior = F.when(F.col("n_all") > 0, F.col("b_all") / F.col("n_all")).otherwise(0.0)
-    leaves = leaves.withColumn("bad_share", prior)
-    for i in range(DEPTH + 1):
-        branch = Window.partitionBy("_host", *kept[:i])
-        n, b = F.sum("n0").over(branch), F.sum("b0").over(branch)
-        own = (b + PRIOR * F.col("bad_share")) / (n + PRIOR)
-        spread = F.sqrt(F.greatest(F.col("bad_share") * (1 - F.col("bad_share")), F.lit(0.01)) / (n + 1))
-        differs = F.abs(own - F.col("bad_share")) > 2 * spread
-        leaves = leaves.withColumn("_own", F.when(differs, own).otherwise(F.col("bad_share"))).drop("bad_share")
-        leaves = leaves.withColumnRenamed("_own", "bad_share")
+        sums = [F.sum("pages").alias("_pages"), F.sum("labelled").alias("_n"), F.sum("bad").alias("_b")]
+        branches = tree.groupBy(*above).agg(*sums, F.max("bad_share").alias("_above"))
+        own = (F.col("_b") + PRIOR * F.col("_above")) / (F.col("_n") + PRIOR)
+        differs = F.abs(own - F.col("_above")) > 2 * _spread(F.col("_above"), F.col("_n") + 1)
+        branches = branches.select(*above, F.col("_pages").alias("_parent"), F.when(differs, own).otherwise(F.col("_above")).alias("bad_share"))
+        if i == DEPTH:
+            tree = tree.drop("bad_share").join(branches.drop("_parent"), above)
+            break
+        children = tree.groupBy(*above, raw[i]).agg(*sums).join(branches, above)
+        apart = F.abs(F.col("_b") / F.col("_n") - F.col("bad_share")) > STANDS_OUT * _spread(F.col("bad_share"), F.col("_n"))
+        common = (F.col("_pages") >= RARE * F.col("_parent")) | F.when(F.col("_n") >= PRIOR, apart).otherwise(False)
+        children = children.select(*above, raw[i], "bad_share", F.when(common, F.col(raw[i])).otherwise("*").alias(kept[i]))
+        tree = tree.drop("bad_share").join(children, [*above, raw[i]])
 
     template = F.concat(F.lit("/"), F.array_join(F.filter(F.array(*kept), lambda s: s != ""), "/"))
-    judged = tree.select("_host", *raw, *kept).join(
-        leaves.select("_host", *kept, "bad_share", template.alias("template")), ["_host", *kept]
-    )
     return (
-        rows.join(judged.drop(*kept), ["_host", *raw])
+        rows.join(tree.select("_host", *raw, "bad_share", template.alias("template")), ["_host", *raw])
         .withColumn("rejected", F.col("bad_share") > REJECT)
         .drop("_host", *raw)
     )

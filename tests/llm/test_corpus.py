@@ -317,6 +317,15 @@ def test_url_rules_and_templates(spark):
     assert {(got[100 + i].template, got[100 + i].verdict) for i in range(200)} == {("/news/*", "allow"), ("/spam/*", "block")}
 
 
+def test_bad_section_among_hundreds_is_blocked(spark):
+    # Made-up host with 300 sections of 20 labelled pages; all pages of one are bad.
+    name = lambda i: "".join(chr(97 + int(d)) for d in f"{i:03}")
+    rows = [(i * 20 + k, f"http://h.test/{name(i)}/{k}", int(i == 123)) for i in range(300) for k in range(20)]
+    got = url_templates.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, bad int"), [], []).collect()
+    assert {(r.template, r.verdict) for r in got if r.page_id // 20 == 123} == {("/bcd/*", "block")}
+    assert {(r.template, r.verdict) for r in got if r.page_id // 20 != 123} == {("/*/*", "allow")}
+
+
 def test_empty_tables_give_no_rows(spark, nothing, tmp_path):
     assert repeated_strings.remove_repeats(nothing).count() == 0
     assert similarity_join.near_duplicates(nothing).count() == 0
