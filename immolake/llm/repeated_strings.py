@@ -232,29 +232,27 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     def send(kind: int, shard: int, bucket: np.ndarray, columns: list[np.ndarray]) -> list[dict]:
         return [{"bucket": b, "kind": kind, "shard": shard, "rows": rows} for b, rows in _packed(bucket, columns, buckets)]
 
-    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
+    def find_anchors(texts: pa.Table) -> pa.Table:
+        found = []
+        for batch in steps(texts.to_batches()):
             anchors = _Anchors(batch.column("text"), length)
-            text = np.searchsorted(anchors.bounds, anchors.low, "right") - 1
-            shard = batch.column("_shard").to_numpy()[text]
-            order = np.argsort(shard, kind="stable")
-            cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-            out = []
-            for a, b in zip(cuts, np.append(cuts[1:], len(order))):
-                mine, number = order[a:b], int(shard[order[a]])
-                core, stretch = anchors.core[mine], anchors.stretch[mine]
-                by_core = np.lexsort((stretch, core))
-                heads = np.flatnonzero(np.diff(core[by_core], prepend=core[by_core[0]] ^ _ODD) != 0)
-                ends = np.append(heads[1:], len(core)) - 1
-                first, last = by_core[heads], by_core[ends]
-                columns = [core[first], (ends - heads + 1).astype(np.uint64), stretch[first], stretch[last]]
-                out += send(CORE, number, anchors.core_bucket[mine][first], columns)
-                names, counts, first = _counted(stretch)
-                out += send(STRETCH, number, anchors.stretch_bucket[mine][first], [names, counts])
-            yield from pa.Table.from_pylist(out, _SENT).to_batches()
+            found.append((anchors.core, anchors.core_bucket, anchors.stretch, anchors.stretch_bucket))
+        core, core_bucket, stretch, stretch_bucket = map(np.concatenate, zip(*found))
+        if not len(core):
+            return pa.Table.from_pylist([], _SENT)
+        number = texts.column("_shard")[0].as_py()
+        by_core = np.lexsort((stretch, core))
+        heads = np.flatnonzero(np.diff(core[by_core], prepend=core[by_core[0]] ^ _ODD) != 0)
+        ends = np.append(heads[1:], len(core)) - 1
+        first, last = by_core[heads], by_core[ends]
+        columns = [core[first], (ends - heads + 1).astype(np.uint64), stretch[first], stretch[last]]
+        out = send(CORE, number, core_bucket[first], columns)
+        names, counts, first = _counted(stretch)
+        out += send(STRETCH, number, stretch_bucket[first], [names, counts])
+        return pa.Table.from_pylist(out, _SENT)
 
     def find_strings(left: pa.Table, told: pa.Table) -> pa.Table:
-        out = []
+        found = []
         for batch in steps(left.to_batches()):
             anchors = _Anchors(batch.column("text"), length)
             _, chosen = _open_strings(anchors, told)
@@ -274,8 +272,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             group[order] = np.cumsum(common_prefixes(words, order, sizes) < length)
             _, first, counts = np.unique(group[starts], return_index=True, return_counts=True)
             one, two = (digest[starts[first]] for digest in _string_digests(words, length))
-            out += send(STRING, left.column("_shard")[0].as_py(), two, [one, counts.astype(np.uint64)])
-        return pa.Table.from_pylist(out, _SENT)
+            found.append((one, two, counts))
+        if not found:
+            return pa.Table.from_pylist([], _SENT)
+        one, two, counts = map(np.concatenate, zip(*found))
+        names, first, at = np.unique(one, return_index=True, return_inverse=True)
+        counts = np.bincount(at, weights=counts).astype(np.uint64)
+        return pa.Table.from_pylist(send(STRING, left.column("_shard")[0].as_py(), two[first], [names, counts]), _SENT)
 
     def cut(left: pa.Table, told: pa.Table) -> pa.Table:
         parts = []
@@ -293,8 +296,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     exchange = "bucket int, kind int, shard int, rows binary"
     merge = lambda sent: sent.groupBy("bucket", "kind").applyInArrow(_merge, _EXCHANGED)
-    told = stored(merge(dealt.select("text", "_shard").mapInArrow(find_anchors, exchange)), "anchors")
     by_shard = lambda df, key: df.groupBy(key)
+    told = stored(merge(by_shard(dealt.select("text", "_shard"), "_shard").applyInArrow(find_anchors, exchange)), "anchors")
     open_ = by_shard(dealt.select("text", "_shard"), "_shard").cogroup(by_shard(told, "shard")).applyInArrow(find_strings, exchange)
     answers = stored(told.union(merge(open_)), "strings")
     schema = StructType(

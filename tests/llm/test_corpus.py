@@ -105,6 +105,26 @@ def test_repeated_strings_match_counting(docs, rows, length):
     assert sorted(map(str, map(tuple, got.select(*columns).collect()))) == sorted(map(str, expected))
 
 
+def test_digests_travel_once_per_shard(spark, monkeypatch, tmp_path):
+    rng = random.Random(11)
+    passage, merge, folder = prose(rng, 80), repeated_strings._merge, str(tmp_path)
+
+    def noted(table: pa.Table) -> pa.Table:
+        shards = table.column("shard").to_pylist()
+        with open(f"{folder}/{os.urandom(8).hex()}", "w") as file:
+            file.write(f"{len(shards)} {len(set(shards))}")
+        return merge(table)
+
+    monkeypatch.setattr(repeated_strings, "_merge", noted)
+    monkeypatch.setattr(repeated_strings, "SHARD_BYTES", 1 << 16)
+    texts = [(i, f"{prose(rng, 40)} {passage} {prose(rng, 40)}") for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(6)
+    assert repeated_strings.remove_repeats(docs).where("n_removed >= 400").count() == 200
+    groups = [tuple(map(int, p.read_text().split())) for p in tmp_path.iterdir()]
+    assert max(shards for _, shards in groups) > 1
+    assert all(entries == shards for entries, shards in groups)
+
+
 def test_pipeline_cuts_shared_passages_but_no_license_lines(spark):
     rng = random.Random(9)
     # Made-up passage of 51 short words, well under 400 bytes.
