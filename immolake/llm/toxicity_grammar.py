@@ -140,7 +140,8 @@ def _terms(text: str) -> set[str]:
 def fit(labelled: DataFrame, sample_rows: int = 12_000, seed: int = 0) -> ToxicityModel:
     """Learn insult weights and the score from rows of ``text`` and ``toxic`` (0 or 1).
 
-    At most about ``sample_rows`` rows of each label are used.  Rows with a
+    At most about ``sample_rows`` different texts of each label are used, each
+    weighted by its number of rows.  Rows with a
     NULL label are ignored.  Without both labels, no word is an insult and
     every text scores 0.5 or its share of toxic labels.
     """
@@ -152,15 +153,17 @@ def fit(labelled: DataFrame, sample_rows: int = 12_000, seed: int = 0) -> Toxici
     for label, part in share.items():
         kept = kept | ((F.col("toxic") == label) & (place < int(part * (1 << 30))))
     # The first filter needs the text alone, so Spark can apply it before texts meet their labels.
-    sample = stored(rows.where(place < int(max(share.values(), default=0) * (1 << 30))).where(kept), "labelled")
+    drawn = rows.where(place < int(max(share.values(), default=0) * (1 << 30))).where(kept)
+    # All copies of a text are drawn together, so they travel as one row with a count.
+    sample = stored(drawn.groupBy("text", "toxic").agg(F.count(F.lit(1)).alias("copies")), "labelled")
 
     terms = F.udf(lambda text: list(_terms(text)), "array<string>")
     toxic, clean = (max(1, sizes.get(label, 0)) * share.get(label, 1) for label in (1, 0))
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
     found = (
-        sample.select(F.explode(terms("text")).alias("term"), "toxic")
+        sample.select(F.explode(terms("text")).alias("term"), "toxic", "copies")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        .agg(F.sum(F.col("toxic") * F.col("copies")).alias("bad"), F.sum((1 - F.col("toxic")) * F.col("copies")).alias("good"))
         .where("bad >= 5")
         .select("term", odds.alias("weight"))
         .where("weight > 2.5")
@@ -170,13 +173,14 @@ def fit(labelled: DataFrame, sample_rows: int = 12_000, seed: int = 0) -> Toxici
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             rows = model.features(batch.column("text"))
-            yield pa.record_batch({"x": pa.array(list(rows), pa.list_(pa.float64())), "toxic": batch.column("toxic")})
+            x = pa.array(list(rows), pa.list_(pa.float64()))
+            yield pa.record_batch({"x": x, "toxic": batch.column("toxic"), "copies": batch.column("copies")})
 
-    data = sample.mapInArrow(features, "x array<double>, toxic int").toPandas()
+    data = sample.mapInArrow(features, "x array<double>, toxic int, copies bigint").toPandas()
     x = np.array([[1.0, *row] for row in data.x]).reshape(len(data), len(FEATURES) + 1)
     y = data.toxic.to_numpy(float)
-    # Rows stand for as many as their label was thinned out by, so the score keeps its base rate.
-    rows_for = np.array([1 / share[int(label)] for label in y])
+    # Texts stand for their copies, times what their label was thinned out by, so the score keeps its base rate.
+    rows_for = np.array([n / share[int(label)] for label, n in zip(y, data.copies)])
     model.coefficients = _logistic(x, y, rows_for)
     return model
 

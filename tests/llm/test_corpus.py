@@ -326,6 +326,18 @@ def test_toxicity_is_learned_for_unseen_texts(spark):
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in got)
 
 
+def test_copies_of_a_labelled_text_reach_the_regression_once(spark, monkeypatch):
+    rng = random.Random(10)
+    # Made-up insults; one clean text fills most of the rows.
+    texts = [(prose(rng, 20) + (" grumblax." if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)]
+    seen = []
+    solve = toxicity_grammar._logistic
+    monkeypatch.setattr(toxicity_grammar, "_logistic", lambda x, y, weights: seen.append((len(x), weights.sum())) or solve(x, y, weights))
+    df = spark.createDataFrame(texts + [texts[1]] * 500, "text string, toxic int")
+    toxicity_grammar.fit(df)
+    assert seen == [(80, 580.0)]
+
+
 def test_url_rules_and_templates(spark):
     urls = ["HTTP://A.Example.NET/en/1?x", "https://example.com/de/9", "http://b.org/fr/", "http://b.org", None, "no host", "http://badexample.com/de/1"]
     rows = [(i, u, None) for i, u in enumerate(urls)]
