@@ -4,11 +4,23 @@ from __future__ import annotations
 
 import os
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm import curve_packing, paragraph_dedup, piece_sampling, repeated_strings, similarity_join, threshold_topk, token_files, toxicity_grammar, url_templates
+from immolake.llm import (
+    curve_packing,
+    merkle_manifest,
+    paragraph_dedup,
+    piece_sampling,
+    repeated_strings,
+    similarity_join,
+    threshold_topk,
+    token_files,
+    toxicity_grammar,
+    url_templates,
+)
 from immolake.llm.digest_index import DigestIndex
 from immolake.llm.texts import documents
 from immolake.session import scratch_path
@@ -99,3 +111,15 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and the text decoded from it."""
     model = _tokenizer("piece_bpe_32k.model")
     return piece_sampling.decode(piece_sampling.encode_sampled(documents(spark, tables_dir), model), model)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest of all documents, checked after the texts of a third of them were lower-cased, as an audit of tampering would."""
+    docs = documents(spark, tables_dir)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    leaf = merkle_manifest.digest_of(*fields, F.col("text"))
+    tampered = F.when(changed, merkle_manifest.digest_of(*fields, lowered)).otherwise(F.col("leaf"))
+    rows = docs.withColumn("leaf", leaf).withColumn("tampered", tampered)
+    return merkle_manifest.prove(rows, tree="lang", order="doc_id")
