@@ -20,6 +20,7 @@ from immolake.llm import (
     token_files,
     toxicity_grammar,
     url_templates,
+    whitening,
 )
 from immolake.llm.digest_index import DigestIndex
 from immolake.llm.texts import documents
@@ -123,3 +124,12 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     tampered = F.when(changed, merkle_manifest.digest_of(*fields, lowered)).otherwise(F.col("leaf"))
     rows = docs.withColumn("leaf", leaf).withColumn("tampered", tampered)
     return merkle_manifest.prove(rows, tree="lang", order="doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its 32 largest principal components, each scaled to unit variance."""
+    entry = F.transform("embedding", lambda c: c.cast("double"))
+    finite = ~F.exists(entry, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(finite)
+    whole = F.transform(entry, lambda c: F.floor(64 * c) + 1_000_000)
+    return whitening.whiten(vectors.select("vec_id", whole.alias("vector")), "vec_id", "vector")
