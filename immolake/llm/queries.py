@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from immolake.llm import (
     curve_packing,
+    language_id,
     merkle_manifest,
     paragraph_dedup,
     piece_sampling,
@@ -133,3 +134,11 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(finite)
     whole = F.transform(entry, lambda c: F.floor(64 * c) + 1_000_000)
     return whitening.whiten(vectors.select("vec_id", whole.alias("vector")), "vec_id", "vector")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the stored languages outside the held-out quarter."""
+    docs = documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
