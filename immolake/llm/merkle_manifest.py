@@ -24,15 +24,15 @@ BLOCK_LEVELS = 4
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT leaf_no, parent, slot, tampered AS folded, CAST(NULL AS BINARY) AS siblings, 0 AS level FROM {leaves}
+  SELECT leaf_no, parent, slot, unhex(tampered) AS folded, CAST(NULL AS BINARY) AS siblings, 0 AS level FROM {leaves}
   UNION ALL
   SELECT c.leaf_no, n.parent, n.slot,
-         sha2(concat(left(n.children, 64 * c.slot), c.folded, substr(n.children, 64 * c.slot + 65)), 256),
+         unhex(sha2(concat(left(n.children, 64 * c.slot), lower(hex(c.folded)), substr(n.children, 64 * c.slot + 65)), 256)),
          unhex(concat(left(n.children, 64 * c.slot), substr(n.children, 64 * c.slot + 65))),
          c.level + 1
   FROM climb c JOIN {nodes} n ON c.parent = n.node
 )
-SELECT leaf_no, folded, siblings, level FROM climb LIMIT ALL
+SELECT leaf_no, IF(parent IS NULL, folded, NULL) AS folded, siblings, level FROM climb LIMIT ALL
 """
 
 
@@ -160,7 +160,7 @@ def prove(rows: DataFrame, tree: str, order: str) -> DataFrame:
     steps = climbing.sparkSession.sql(CLIMB, leaves=climbing, nodes=linked)
     siblings = F.transform(F.array_sort(F.collect_list(F.struct("level", "siblings"))), lambda s: F.lower(F.hex(s["siblings"])))
     proofs = steps.groupBy("leaf_no").agg(
-        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), F.max_by("folded", "level").alias("folded_root")
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), F.lower(F.hex(F.max("folded"))).alias("folded_root")
     )
     return (
         leaves.select("leaf_no", "tree", F.col("place").alias(order), "leaf")
