@@ -13,7 +13,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators import conform, enrich, extract, fields, incremental, market, profiling, quality, star, withdrawn
+from immolake.operators import (
+    conform,
+    enrich,
+    extract,
+    fields,
+    flats,
+    history,
+    incremental,
+    market,
+    profiling,
+    quality,
+    star,
+    withdrawn,
+)
 from immolake.operators.keys import max_id, number_rows
 from immolake.profiles import PROFILES
 from immolake.session import checkpoint_root, scratch_path
@@ -562,3 +575,17 @@ def price_per_m2_by_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source-A seller's median price per m² against their city's median."""
     return market.seller_price_gap(_t(spark, tables_dir, "listings_a_raw"))
+
+
+# ---- listings over time and across sites ---------------------------------------------------
+
+def group_ads_into_flats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ad of both sites with the flat it offers, reposts included."""
+    return flats.group_ads_into_flats(_t(spark, tables_dir, "market_ads"))
+
+
+def listing_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Take the stored raw batches into a price history (a new one by default); returns all its versions."""
+    path = history_dir or scratch_path(spark, "history")
+    history.update_history(history.observed_prices(*_raw(spark, tables_dir)), path)
+    return history.read_history(spark, path)

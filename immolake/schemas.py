@@ -129,6 +129,25 @@ PAGES = _struct(
     ]
 )
 
+LISTING_PAGES = T.StructType([f for f in PAGES.fields if f.name != "page_kind"])
+CRAWLER_FILES = _struct(
+    [("file_id", T.LongType()), ("source", T.StringType()), ("path", T.StringType()), ("body", T.StringType())]
+)
+MARKET_ADS = _struct(
+    [
+        ("ad_id", T.LongType()),
+        ("source", T.StringType()),
+        ("url", T.StringType()),
+        ("city", T.StringType()),
+        ("neighborhood", T.StringType()),
+        ("type", T.StringType()),
+        ("n_bedrooms", T.IntegerType()),
+        ("total_area", T.IntegerType()),
+        ("price", T.IntegerType()),
+        ("posted_at", T.TimestampNTZType()),
+    ]
+)
+
 # Declared schema of every table the jobs read by name.
 TABLES: dict[str, T.StructType] = {
     "listings_a_raw": RAW_A,
@@ -140,4 +159,7 @@ TABLES: dict[str, T.StructType] = {
     "location_dim": LOCATION_DIM,
     "property_facts": FACTS,
     "fetched_pages": PAGES,
+    "listing_pages": LISTING_PAGES,
+    "crawler_files": CRAWLER_FILES,
+    "market_ads": MARKET_ADS,
 }

@@ -7,6 +7,7 @@ partition overwrite); other batches in the same folder are kept.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -58,6 +59,23 @@ def write_batches(df: DataFrame, path: str) -> str:
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> str:
+    """Write rows as Parquet partitioned by ``column``, replacing only the partitions written."""
+    writer = clustered(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    return path
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stored Parquet rows, or none where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_clean_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CLEAN_BATCH).parquet(path).select(*schemas.CLEAN_BATCH.fieldNames())
 
