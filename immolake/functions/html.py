@@ -360,15 +360,16 @@ def parse_page(source: str, kind: str, html: str, profiles: dict[str, SourceProf
     return out
 
 
+# Pages taken out of an Arrow batch at once: they are large (inline images, long text).
+PAGES_AT_ONCE = 64
+
+
 def page_pass(batches, out_schema_arrow):
     """``mapInArrow`` body: one output row per input page."""
     import pyarrow as pa
 
     for batch in batches:
-        cols = batch.to_pydict()
-        rows = []
-        for i in range(batch.num_rows):
-            row = {c: cols[c][i] for c in KEEP}
-            row.update(parse_page(cols["source"][i], cols["page_kind"][i], cols["html"][i]))
-            rows.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=out_schema_arrow)
+        for at in range(0, batch.num_rows, PAGES_AT_ONCE):
+            pages = batch.slice(at, PAGES_AT_ONCE).to_pylist()
+            rows = [{c: page[c] for c in KEEP} | parse_page(page["source"], page["page_kind"], page["html"]) for page in pages]
+            yield pa.RecordBatch.from_pylist(rows, schema=out_schema_arrow)

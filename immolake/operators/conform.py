@@ -7,7 +7,7 @@ no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake import schemas
@@ -27,9 +27,14 @@ def resolved_time_a(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_source_a(raw: DataFrame) -> DataFrame:
-    """Clean source-A listings: every input row kept, repeats included."""
+def clean_source_a(raw: DataFrame, posted: tuple[Column, Column] | None = None) -> DataFrame:
+    """Clean source-A listings: every input row kept, repeats included.
+
+    The year and month of posting follow from the relative age, unless they
+    are known already and given as ``posted``.
+    """
     date_time = L.relative_time("time", "fetched_at")
+    year, month = posted or (F.year(date_time), F.month(date_time))
     out = raw.select(
         "batch_file",
         "url",
@@ -43,8 +48,8 @@ def clean_source_a(raw: DataFrame) -> DataFrame:
         F.col("city"),
         L.neighborhood_a().alias("neighborhood"),
         L.type_a().alias("type"),
-        F.year(date_time).alias("year"),
-        F.month(date_time).alias("month"),
+        year.alias("year"),
+        month.alias("month"),
         F.lit(SOURCE_A.name).alias("source"),
         *L.amenity_flags(SOURCE_A),
     )

@@ -17,20 +17,13 @@ from immolake.functions.text import last_per_key
 from immolake.profiles import SOURCE_A, SOURCE_B
 from immolake.session import ship_package
 
-# Pages are large (inline images, long text); Arrow batches stay small.
-PAGE_BATCH_ROWS = 64
-
 # Network location of a link: after a scheme (or a bare //) up to the path.
 NETLOC = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per page with its texts, links, attribute pairs and parse errors."""
-    spark = pages.sparkSession
-    ship_package(spark)
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > PAGE_BATCH_ROWS:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGE_BATCH_ROWS))
+    ship_package(pages.sparkSession)
     cols = pages.select(*H.KEEP, "html")
     out_schema = H.parsed_schema(cols.schema)
     arrow_schema = to_arrow_schema(out_schema, timestamp_utc=False)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.operators import (
+    archive,
+    audit,
     conform,
     enrich,
     extract,
@@ -24,6 +26,7 @@ from immolake.operators import (
     market,
     profiling,
     quality,
+    repair,
     star,
     withdrawn,
 )
@@ -589,3 +592,64 @@ def listing_history(spark: SparkSession, tables_dir: str, history_dir: str | Non
     path = history_dir or scratch_path(spark, "history")
     history.update_history(history.observed_prices(*_raw(spark, tables_dir)), path)
     return history.read_history(spark, path)
+
+
+# ---- archives, audits and repairs -----------------------------------------------------------
+
+def import_crawler_files(spark: SparkSession, tables_dir: str, clean_root: str | None = None) -> DataFrame:
+    """Clean listings from the crawler's own files, written as one clean folder per file and read back.
+
+    Files that can't be read whole are listed with path and reason under
+    ``<clean_root>/set_aside``.
+    """
+    return import_files(_t(spark, tables_dir, "crawler_files"), clean_root or scratch_path(spark, "clean"))
+
+
+def import_files(crawled: DataFrame, clean_root: str) -> DataFrame:
+    """As ``import_crawler_files``, for files as ``sources.files.read_crawler_files`` finds them."""
+    spark = crawled.sparkSession
+    checkpoint_root(spark)
+    # Read once for the clean rows of both sites and the files set aside.
+    listings = archive.read_listings(crawled).checkpoint(eager=True)
+    aside = listings.where("problem is not null").select("source", "path", "batch_file", F.col("problem").alias("reason"))
+    files.write_batches(aside, f"{clean_root}/set_aside")
+    clean = archive.clean_crawled(listings)
+    written = []
+    for profile in PROFILES.values():
+        path = files.write_clean_batches(clean.where(F.col("source") == profile.name), clean_root, profile.name)
+        written.append(files.read_clean_batches(spark, path))
+    return reduce(DataFrame.unionByName, written)
+
+
+def reextract_listings(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Raw listings of both sites corrected from their archived detail pages, each with whether it changed.
+
+    Only batches that hold a changed row are written again, as raw batches
+    under ``raw_root`` (a fresh folder by default).
+    """
+    checkpoint_root(spark)
+    root = raw_root or scratch_path(spark, "corrected")
+    pages = _t(spark, tables_dir, "listing_pages").withColumn("page_kind", F.lit("detail"))
+    parsed = extract.parse_pages(pages).checkpoint(eager=True)
+    both = []
+    for profile in PROFILES.values():
+        raw = _t(spark, tables_dir, profile.raw_table)
+        rows = archive.corrected_listings(raw, extract.latest_details(parsed, profile.name), profile)
+        changed = archive.with_changes(rows).checkpoint(eager=True)
+        if not changed.isEmpty():
+            files.write_raw_batches(changed, root, profile.name)
+        both.append(rows.withColumn("source", F.lit(profile.name)))
+    columns = ["source", "batch_file", "url", "title", "price", "city", "time", "user", "reference", "attributes", "equipments", "changed"]
+    return both[0].unionByName(both[1], allowMissingColumns=True).select(*columns)
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw batch, what a load of all raw listings onto the stored facts would do with each row."""
+    return audit.load_audit(*_raw(spark, tables_dir), _t(spark, tables_dir, "source_dim"), _t(spark, tables_dir, "property_facts"))
+
+
+def repair_warehouse(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write a repaired copy of the stored star schema to a new folder; returns each fact with the reason to set it aside."""
+    facts = _t(spark, tables_dir, "property_facts")
+    repaired = repair.write_repaired(facts, _dims(spark, tables_dir), target or scratch_path(spark, "repaired"))
+    return repaired.select("id", "url", "location_id", "type_id", "date_id", "source_id", "reason")

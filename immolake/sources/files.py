@@ -117,6 +117,13 @@ def read_raw_batches(spark: SparkSession, path: str, schema, layout: str = "line
     return raw.withColumn("attributes", attribute_pairs("attributes")).select(*schema.fieldNames())
 
 
+def read_crawler_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files as a crawler wrote them, whole: ``source`` (the folder a file lies in), ``path`` and ``body``."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return files.select(F.try_element_at(F.split(name, "/"), F.lit(-2)).alias("source"), name.alias("path"), F.col("value").alias("body"))
+
+
 def attribute_pairs(text: str) -> Column:
     """Key/value pairs of attributes stored as JSON: a list of pairs, or an object as crawlers write it."""
     pairs = F.from_json(text, "array<struct<key: string, value: string>>")
