@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.llm.components import components
-from immolake.llm.nodes import missed_pairs, node_pairs
+from immolake.llm.nodes import crowds, missed_links, node_pairs
 from immolake.llm.shingles import minwise, one_bit_sketches, set_digests, shingles, words
 from immolake.llm.texts import mixed, steps, stored, text_bytes
 from immolake.session import ship_package
@@ -105,10 +105,10 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": pa.array(np.concatenate(nodes)), "id": repeat(ids), "n": repeat(counts[long].astype(np.int64)), "bits": repeat(bits)})
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs of lines whose exact Jaccard similarity is high enough."""
+def _line_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingle sets of the lines named by ``ids``, as ``id`` and packed ``shingles``."""
 
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             lines = _lines(batch.column("text"))[0]
             sets, counts = shingles(lines, SHINGLE)
@@ -117,6 +117,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             packed = [sets[ends[i] - counts[i] : ends[i]].tobytes() for i in long]
             yield pa.record_batch({"id": pa.array(set_digests(sets, counts)[0][long]), "shingles": pa.array(packed, pa.binary())})
 
+    sets = docs.mapInArrow(pack, "id bigint, shingles binary").join(ids, "id", "left_semi")
+    return stored(sets.groupBy("id").agg(F.first("shingles").alias("shingles")), "line-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines whose exact Jaccard similarity is high enough."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -126,9 +133,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.mapInArrow(wanted, "id bigint, shingles binary").join(ids, "id", "left_semi")
-    sets = stored(sets.groupBy("id").agg(F.first("shingles").alias("shingles")), "line-sets")
+    sets = _line_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"sets_{c}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sets_a", "sets_b")
     return stored(both.mapInArrow(confirm, "a bigint, b bigint"), "line-links")
@@ -154,9 +159,9 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs, crowded = node_pairs(lines.groupBy("node", "id", "n", "bits").agg(F.count(F.lit(1)).alias("copies")), percent)
     links = _confirmed(stored(pairs.distinct(), "line-pairs"), keyed, percent)
     groups = components(links)
-    rest = missed_pairs(crowded, groups, percent)
-    if not rest.isEmpty():
-        groups = components(links.union(_confirmed(rest, keyed, percent)))
+    open_crowds = crowds(crowded, groups)
+    if not open_crowds.isEmpty():
+        groups = components(links.union(missed_links(open_crowds, _line_sets(keyed, open_crowds.select("id")), percent)))
 
     near = groups.select(F.col("node").alias("id"), "component")
     places = units.join(near, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("id")

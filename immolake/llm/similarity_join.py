@@ -4,7 +4,8 @@ In each of several independent trees, documents branch by minwise tokens of
 their shingle sets: similar sets choose the same path.  Small nodes are
 compared pair by pair.  Large ones branch again, and their members are also
 compared with one pivot, which settles groups of near copies without laying
-out their pairs.  Links are confirmed on the full sets.
+out their pairs.  What stays apart in large nodes is compared part by part.
+Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.llm.components import components
-from immolake.llm.nodes import missed_pairs, node_pairs
+from immolake.llm.nodes import crowds, missed_links, node_pairs
 from immolake.llm.shingles import minwise, one_bit_sketches, set_digests, shingles
 from immolake.llm.texts import id_and_text, steps, stored
 from immolake.session import ship_package
@@ -98,6 +99,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return stored(both.mapInArrow(confirm, "a bigint, b bigint"), "confirmed")
 
 
+def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Shingle sets of the documents named by ``ids``, as ``id`` and packed ``shingles``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            sets, counts = shingles(batch.column("text"), size)
+            packed = [x.tobytes() for x in np.split(sets, np.cumsum(counts)[:-1])]
+            yield pa.record_batch({"id": batch.column("doc_id"), "shingles": pa.array(packed, pa.binary())})
+
+    return id_and_text(docs).join(ids, "doc_id", "left_semi").mapInArrow(pack, "id bigint, shingles binary")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -123,9 +136,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = _confirmed(pairs, docs, size, percent)
     groups = components(links)
 
-    rest = missed_pairs(crowded, groups, percent)
-    if not rest.isEmpty():
-        groups = components(links.union(_confirmed(rest, docs, size, percent)))
+    open_crowds = crowds(crowded, groups)
+    if not open_crowds.isEmpty():
+        missed = missed_links(open_crowds, _sets(docs, open_crowds.select(F.col("id").alias("doc_id")), size), percent)
+        groups = components(links.union(missed))
 
     of_class = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set1", "set2", F.coalesce("component", "doc_id").alias("component")
