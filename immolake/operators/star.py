@@ -234,6 +234,16 @@ def load_star(spark: SparkSession, clean: DataFrame, warehouse: str) -> DataFram
     return append_facts(spark, accepted, dims, warehouse)
 
 
+def with_member_names(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Facts with the ``source``, ``city``, ``neighborhood`` and ``type`` that their keys stand for; NULL without a member."""
+    names = {"source": ("source",), "location": ("city", "neighborhood"), "type": ("type",)}
+    columns = facts.columns
+    for name, of_member in names.items():
+        members = dims[f"{name}_dim"].select(F.col("id").alias(f"{name}_id"), *of_member)
+        facts = facts.join(broadcast_if_small(members), f"{name}_id", "left")
+    return facts.select(*columns, *[c for of_member in names.values() for c in of_member])
+
+
 def dimension_members(dims: dict[str, DataFrame]) -> DataFrame:
     """Every member of the four dimensions as (dimension, id, natural key text)."""
     date = dims["date_dim"].select(

@@ -49,14 +49,14 @@ keyed AS (SELECT acc.*, src.id AS source_id, typ.id AS type_id, loc.id AS locati
 _FACT_SELECT = ", ".join(["url"] + _MEASURES + _FLAGS + ["location_id", "type_id", "date_id", "source_id"])
 
 
-def load_sql(input_sql: str) -> str:
-    """The facts one load appends for the clean rows of ``input_sql``."""
+def load_sql(input_sql: str, more: str = "") -> str:
+    """The facts one load appends for the clean rows of ``input_sql``, with ``more`` of their columns."""
     return f"""{keyed_sql(input_sql)},
 fresh AS (SELECT * FROM keyed k WHERE NOT EXISTS (SELECT 1 FROM property_facts f
   WHERE f.source_id = k.source_id AND f.url = k.url AND f.date_id = k.date_id)),
 firsts AS (SELECT *, row_number() OVER (PARTITION BY source_id, url, date_id ORDER BY {_PAYLOAD_ORDER}) AS rn FROM fresh)
 SELECT (SELECT coalesce(max(id), 0) FROM property_facts) + row_number() OVER (ORDER BY source_id, url, date_id) AS id,
-  {_FACT_SELECT}
+  {_FACT_SELECT}{more}
 FROM firsts WHERE rn = 1
 """
 
@@ -124,4 +124,5 @@ DAILY_REFRESH_SQL = load_sql(
 
 _ALL_RAW_CLEAN = f"SELECT * FROM ({R.CLEAN_SOURCE_A_SQL}) UNION ALL SELECT * FROM ({R.CLEAN_SOURCE_B_SQL})"
 # The facts one load of every cleaned raw row appends, without their ids.
-LOAD_ALL_RAW_WITHOUT_ID_SQL = f"SELECT * EXCLUDE (id) FROM ({load_sql(_ALL_RAW_CLEAN)})"
+_NAMES = ", source, city, neighborhood, type"
+LOAD_ALL_RAW_WITHOUT_ID_SQL = f"SELECT * EXCLUDE (id) FROM ({load_sql(_ALL_RAW_CLEAN, _NAMES)})"
