@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions import listings as L
-from immolake.profiles import SOURCE_A, SOURCE_B
+from immolake.profiles import SOURCE_A, SOURCE_B, SourceProfile
 
 
 def _both(raw_a: DataFrame, raw_b: DataFrame, cols_a: list[Column], cols_b: list[Column]) -> DataFrame:
@@ -29,25 +29,30 @@ def parse_prices(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
     )
 
 
+def numeric_columns(profile: SourceProfile) -> dict[str, Column]:
+    """The numeric fields of a site's raw listings by name."""
+    if profile is SOURCE_A:
+        return {
+            "price": L.price_a(),
+            "n_bedrooms": L.bedrooms_a(),
+            "n_bathrooms": L.bathrooms_a(),
+            "total_area": L.total_area_a(),
+            "living_area": L.living_area_a(),
+            "floor": L.floor_a(),
+        }
+    return {
+        "price": L.price_b(),
+        "n_bedrooms": L.bedrooms_b(),
+        "n_bathrooms": L.bathrooms_b(),
+        "total_area": L.total_area_b(),
+        "living_area": L.living_area_b(),
+        "floor": L.floor_b(),
+    }
+
+
 def parse_rooms_areas_floor(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
-    return _both(
-        raw_a,
-        raw_b,
-        [
-            L.bedrooms_a().alias("n_bedrooms"),
-            L.bathrooms_a().alias("n_bathrooms"),
-            L.total_area_a().alias("total_area"),
-            L.living_area_a().alias("living_area"),
-            L.floor_a().alias("floor"),
-        ],
-        [
-            L.bedrooms_b().alias("n_bedrooms"),
-            L.bathrooms_b().alias("n_bathrooms"),
-            L.total_area_b().alias("total_area"),
-            L.living_area_b().alias("living_area"),
-            L.floor_b().alias("floor"),
-        ],
-    )
+    a, b = ([c.alias(f) for f, c in numeric_columns(p).items() if f != "price"] for p in (SOURCE_A, SOURCE_B))
+    return _both(raw_a, raw_b, a, b)
 
 
 def monthly_fee(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:

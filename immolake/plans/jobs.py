@@ -17,6 +17,7 @@ from immolake.operators import (
     archive,
     audit,
     conform,
+    constraints,
     enrich,
     extract,
     fields,
@@ -24,10 +25,13 @@ from immolake.operators import (
     history,
     incremental,
     market,
+    matching,
+    price_index,
     profiling,
     quality,
     repair,
     star,
+    summaries,
     withdrawn,
 )
 from immolake.operators.keys import max_id, number_rows
@@ -653,3 +657,28 @@ def repair_warehouse(spark: SparkSession, tables_dir: str, target: str | None =
     facts = _t(spark, tables_dir, "property_facts")
     repaired = repair.write_repaired(facts, _dims(spark, tables_dir), target or scratch_path(spark, "repaired"))
     return repaired.select("id", "url", "location_id", "type_id", "date_id", "source_id", "reason")
+
+
+def stored_profiles(
+    spark: SparkSession, tables_dir: str, first_day: str | None = None, last_day: str | None = None, summaries_dir: str | None = None
+) -> DataFrame:
+    """Profile the numeric fields of both sites over a range of days from summaries stored per batch."""
+    path = summaries_dir or scratch_path(spark, "summaries")
+    summaries.store_summaries(summaries.numeric_values(*_raw(spark, tables_dir)), path)
+    return summaries.read_profile(spark, path, first_day, last_day)
+
+
+def like_for_like_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly asking-price index per city over listings priced in several months."""
+    return price_index.like_for_like_index(price_index.monthly_prices(*_raw(spark, tables_dir)))
+
+
+def match_attribute_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of attribute keys of both sites with how alike their values are."""
+    return matching.match_attribute_keys(*_raw(spark, tables_dir))
+
+
+def discover_constraints(spark: SparkSession, tables_dir: str, share: float = 0.01, width: int = 3) -> DataFrame:
+    """Keys, references and value ranges that the stored star schema keeps or nearly keeps."""
+    tables = {W.FACTS: _t(spark, tables_dir, W.FACTS)} | _dims(spark, tables_dir)
+    return constraints.discover_constraints(tables, share, width)
