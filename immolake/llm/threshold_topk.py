@@ -20,19 +20,13 @@ from immolake.session import ship_package
 
 CANDIDATES = 8192
 QUERIES = 1024
-_LARGEST = 2**31 - 1
 
 
 def whole_components(vector: str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; NULL for a vector that is NULL or holds NULL, NaN or infinity.
-
-    Values beyond 32 bits saturate.
-    """
+    """``floor(scale * x)`` of each component, as 64 bits; NULL for a vector that is NULL or holds NULL, NaN or infinity."""
     x = F.col(vector)
     usable = F.forall(x, lambda v: v.isNotNull() & (F.abs(v.cast("double")) < float("inf")))
-    low, high = F.lit(float(-_LARGEST)), F.lit(float(_LARGEST))
-    cut = F.transform(x, lambda v: F.least(F.greatest(F.floor(v.cast("double") * scale).cast("double"), low), high).cast("int"))
-    return F.when(usable, cut)
+    return F.when(usable, F.transform(x, lambda v: F.floor(v.cast("double") * scale)))
 
 
 def search_block(queries: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k: int, keys: np.ndarray, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -76,7 +70,7 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest inner products of every query with all vectors but those of its own id.
 
-    Both inputs hold ``vec_id`` and ``vector`` (arrays of ints); rows with a
+    Both inputs hold ``vec_id`` and ``vector`` (arrays of whole numbers); rows with a
     NULL in either are ignored, and shorter vectors count as filled up with
     zeros.  Returns ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``;
     ties go to the smaller ``vec_id``.  Repeated rows of one id are separate
@@ -103,7 +97,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         data = matrix(table.column("vector").combine_chunks())
         ids = table.column("vec_id").to_numpy().astype(np.int64)
         lists = np.argsort(-data, axis=0, kind="stable").T.astype(np.int32)
-        row = [[int(table.column("block")[0].as_py())], [ids.tobytes()], [data.astype(np.int32).tobytes()], [lists.tobytes()]]
+        row = [[int(table.column("block")[0].as_py())], [ids.tobytes()], [data.tobytes()], [lists.tobytes()]]
         return pa.table(dict(zip(("block", "ids", "data", "lists"), map(pa.array, row)))).cast(
             pa.schema([("block", pa.int32()), ("ids", pa.binary()), ("data", pa.binary()), ("lists", pa.binary())])
         )
@@ -117,10 +111,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             for row in range(batch.num_rows):
                 ids, data, lists, own, asked = (
                     np.frombuffer(batch.column(c)[row].as_py(), t)
-                    for c, t in (("ids", "i8"), ("data", "i4"), ("lists", "i4"), ("query_ids", "i8"), ("query_data", "i4"))
+                    for c, t in (("ids", "i8"), ("data", "i8"), ("lists", "i4"), ("query_ids", "i8"), ("query_data", "i8"))
                 )
                 # Floating-point products are faster, and exact as long as every sum fits 53 bits.
-                largest = float(np.abs(data.astype(np.int64)).max(initial=0)) * float(np.abs(asked.astype(np.int64)).max(initial=0))
+                largest = float(np.abs(data).max(initial=0)) * float(np.abs(asked).max(initial=0))
                 kind = np.float64 if largest * width < 2**53 else np.int64
                 data, asked = (x.reshape(-1, width).astype(kind) for x in (data, asked))
                 found = list(search_block(asked, data, lists.reshape(width, -1), k, ids, own))

@@ -306,6 +306,13 @@ def test_top_scores_match_brute_force(spark):
     assert {tuple(r) for r in got} == expected
 
 
+def test_components_beyond_32_bits_keep_their_scores(spark):
+    rows = [(1, [3e8, 1.0]), (2, [2e8, 0.5]), (3, [-1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").select("vec_id", threshold_topk.whole_components("embedding").alias("vector"))
+    got = {tuple(r) for r in threshold_topk.nearest(df, df.where("vec_id = 3"), 5).collect()}
+    assert got == {(3, 1, 2, -256 * 256 * 200_000_000), (3, 2, 1, -256 * 256 * 300_000_000)}
+
+
 def test_grammar_weighs_clauses():
     insult = (toxicity_grammar.INSULT, 4.0)
     sign = lambda s: (s, 3.0 if s == toxicity_grammar.THREAT else 0.0)
