@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 CONSTRAINTS = "table_name string, kind string, columns string, target string, low double, high double, broken bigint"
 # Column sets examined in one pass over a table.
 AT_ONCE = 200
-# Estimated distinct counts have a standard error of 1 %; a set is ruled out only if it is ten times as far off.
-ERROR, MARGIN = 0.01, 0.1
+# Sketches of 2 to this power registers estimate distinct counts with a standard error of 0.8 %.
+SKETCH_SIZE = 14
+# A set is ruled out only if its estimate is more than ten such errors too low.
+MARGIN = 0.1
 
 
 def _digests(df: DataFrame, sets: list[tuple[str, ...]]) -> DataFrame:
@@ -33,7 +35,7 @@ def _estimated(df: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ..
     found: dict[tuple[str, ...], int] = {}
     for at in range(0, len(sets), AT_ONCE):
         part = sets[at : at + AT_ONCE]
-        counts = _digests(df, part).groupBy("i").agg(F.approx_count_distinct("h1", ERROR).alias("n"))
+        counts = _digests(df, part).groupBy("i").agg(F.hll_sketch_estimate(F.hll_sketch_agg("h1", SKETCH_SIZE)).alias("n"))
         found |= {part[r["i"]]: r["n"] for r in counts.collect()}
     return found
 
