@@ -64,10 +64,11 @@ def group_ads_into_flats(ads: DataFrame) -> DataFrame:
     )
 
 
-_FORM = "trim(regexp_replace(lower(strip_accents({0})), '[\\s  ]+', ' ', 'g'))"
+# Form of a place name for comparison; takes the column.
+PLACE_FORM_SQL = "trim(regexp_replace(lower(strip_accents({0})), '[\\s  ]+', ' ', 'g'))"
 GROUP_ADS_INTO_FLATS_SQL = f"""
 WITH forms AS (
-  SELECT ad_id, source, {_FORM.format("city")} AS c, {_FORM.format("neighborhood")} AS n, n_bedrooms, total_area, price FROM market_ads
+  SELECT ad_id, source, {PLACE_FORM_SQL.format("city")} AS c, {PLACE_FORM_SQL.format("neighborhood")} AS n, n_bedrooms, total_area, price FROM market_ads
 ), told AS (
   SELECT *, lag(price) OVER (PARTITION BY c, n, n_bedrooms, total_area ORDER BY price, ad_id) AS before FROM forms
   WHERE c <> '' AND n <> '' AND n_bedrooms IS NOT NULL AND total_area IS NOT NULL AND price > 0

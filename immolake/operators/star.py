@@ -138,12 +138,24 @@ def load_rejects(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def first_observations(keyed: DataFrame) -> DataFrame:
+    """One row per natural key (source_id, url, date_id): that of the earliest batch file.
+
+    The choice is an aggregation (min of a struct led by ``batch_file``), which
+    combines map-side, so a key holding a large share of rows does not skew a task.
+    """
+    payload = ["batch_file"] + list(schemas.MEASURE_COLUMNS) + list(schemas.FACT_FLAG_COLUMNS) + [
+        "location_id",
+        "type_id",
+    ]
+    first = keyed.groupBy(*FACT_KEY).agg(F.min(F.struct(*payload)).alias("_first"))
+    return first.select(*FACT_KEY, *[F.col(f"_first.{c}").alias(c) for c in payload])
+
+
 def new_facts(accepted: DataFrame, dims: dict[str, DataFrame], stored_facts: DataFrame) -> DataFrame:
     """Fact rows whose natural key (source_id, url, date_id) is not yet stored.
 
-    Among new rows sharing a key the earliest batch file wins.  The choice is
-    an aggregation (min of a struct led by ``batch_file``), which combines
-    map-side, so a key holding a large share of rows does not skew a task.
+    Among new rows sharing a key the earliest batch file wins (see ``first_observations``).
     """
     keyed = with_fact_keys(accepted, dims)
     stored_keys = stored_facts.select(*FACT_KEY)
@@ -154,12 +166,7 @@ def new_facts(accepted: DataFrame, dims: dict[str, DataFrame], stored_facts: Dat
     # Blind appends may repeat one key many times; the distinct (combined
     # map-side) keeps such a key from landing whole on one task of the join.
     fresh = keyed.join(stored_keys.distinct(), list(FACT_KEY), "left_anti")
-    payload = ["batch_file"] + list(schemas.MEASURE_COLUMNS) + list(schemas.FACT_FLAG_COLUMNS) + [
-        "location_id",
-        "type_id",
-    ]
-    first = fresh.groupBy(*FACT_KEY).agg(F.min(F.struct(*payload)).alias("_first"))
-    return first.select(*FACT_KEY, *[F.col(f"_first.{c}").alias(c) for c in payload])
+    return first_observations(fresh)
 
 
 def append_dimensions(spark: SparkSession, accepted: DataFrame, warehouse: str) -> dict[str, DataFrame]:

@@ -13,11 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immolake import schemas
 from immolake.operators import (
     archive,
     audit,
+    comparables,
     conform,
     constraints,
+    correction,
     enrich,
     extract,
     fields,
@@ -591,6 +594,11 @@ def group_ads_into_flats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flats.group_ads_into_flats(_t(spark, tables_dir, "market_ads"))
 
 
+def comparable_flats(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every flat on offer, the flats most like it with their prices per m²."""
+    return comparables.comparable_flats(_t(spark, tables_dir, "market_ads"), k)
+
+
 def listing_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
     """Take the stored raw batches into a price history (a new one by default); returns all its versions."""
     path = history_dir or scratch_path(spark, "history")
@@ -647,6 +655,27 @@ def reextract_listings(spark: SparkSession, tables_dir: str, raw_root: str | Non
     return both[0].unionByName(both[1], allowMissingColumns=True).select(*columns)
 
 
+def correct_warehouse(spark: SparkSession, tables_dir: str, warehouse: str, name: str = "archived-pages") -> DataFrame:
+    """Correct all raw listings from their archived pages, and the facts of a warehouse loaded from them.
+
+    Returns the corrected fact table, with its keys replaced by their members' values.
+    """
+    checkpoint_root(spark)
+    pages = _t(spark, tables_dir, "listing_pages").withColumn("page_kind", F.lit("detail"))
+    parsed = extract.parse_pages(pages).checkpoint(eager=True)
+    fixed = [
+        archive.corrected_listings(_t(spark, tables_dir, p.raw_table), extract.latest_details(parsed, p.name), p).drop("changed")
+        for p in (PROFILES["avito"], PROFILES["yakeey"])
+    ]
+    clean = conform.union_sources(conform.clean_source_a(fixed[0]), conform.clean_source_b(fixed[1]))
+    facts = correction.correct_facts(spark, clean, warehouse, name)
+    dims = {t: W.read(spark, warehouse, t) for t in W.DIMENSIONS}
+    named = star.with_member_names(facts, dims).withColumns(
+        {"year": F.expr("date_id div 100").cast("int"), "month": (F.col("date_id") % 100).cast("int")}
+    )
+    return named.select("id", *schemas.CLEAN_COLUMNS)
+
+
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw batch, what a load of all raw listings onto the stored facts would do with each row."""
     return audit.load_audit(*_raw(spark, tables_dir), _t(spark, tables_dir, "source_dim"), _t(spark, tables_dir, "property_facts"))

@@ -56,6 +56,17 @@ def append(df: DataFrame, warehouse: str, table: str) -> None:
     writer.parquet(path(warehouse, table))
 
 
+def replace_months(facts: DataFrame, warehouse: str) -> None:
+    """Replace the stored facts of every month in ``facts``; a month whose only row has no ``id`` becomes empty."""
+    kept = facts.where("id is not null")
+    kept.hint("rebalance", "date_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "date_id"
+    ).parquet(path(warehouse, FACTS))
+    # Such a write leaves months without rows as they are, so these are emptied one by one; the calendar bounds them.
+    for month in facts.where("id is null").select("date_id").distinct().collect():
+        kept.drop("date_id").limit(0).write.mode("overwrite").parquet(f"{path(warehouse, FACTS)}/date_id={month['date_id']}")
+
+
 def create(spark: SparkSession, warehouse: str) -> None:
     """Create the five star tables empty, dimensions first; existing tables are kept."""
     for table in STAR_TABLES:
