@@ -14,6 +14,8 @@ from immolake.llm.texts import ragged
 
 #: Distinct words that a worker remembers; when full, it starts anew.
 REMEMBERED = 300_000
+#: New words encoded as one text.
+TOGETHER = 100
 
 _SPACE = r"[\s\p{Z}\x{0b}\x{1c}-\x{1f}\x{85}]"
 
@@ -30,6 +32,7 @@ class WordEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special}
         self._forget()
 
     def _forget(self) -> None:
@@ -46,6 +49,29 @@ class WordEncoder:
             ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
         return np.concatenate(ids), np.concatenate(lengths)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode``, for many short texts: they are joined by a special token, across which nothing merges."""
+        if not self._special:
+            return self._encode(words)
+        border, border_id = next(iter(self._special.items()))
+        groups = [words[at : at + TOGETHER] for at in range(0, len(words), TOGETHER)]
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for group in groups:
+            text = border.join(group)
+            # A word may itself spell a special token, which is ordinary text there.
+            if text.count(border) >= len(group) or any(t in text for t in self._special if t != border):
+                found, sizes = self._encode(group)
+            else:
+                self._tokenizer.encode_special_tokens = False
+                found = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+                self._tokenizer.encode_special_tokens = True
+                at = found == border_id
+                sizes = np.diff(np.flatnonzero(at), prepend=-1, append=len(found)) - 1
+                found = found[~at]
+            ids.append(found)
+            lengths.append(sizes)
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def _codes_of(self, words: list[str]) -> np.ndarray:
         """Positions of the words in the store, which takes up those not seen before."""
         if len(self._codes) > REMEMBERED:
@@ -53,7 +79,7 @@ class WordEncoder:
         known = self._codes
         new = [w for w in words if w not in known]
         if new:
-            ids, lengths = self._encode(new)
+            ids, lengths = self._encode_words(new)
             known.update(zip(new, range(len(known), len(known) + len(new))))
             self._lengths = np.concatenate([self._lengths, lengths])
             self._ids = np.concatenate([self._ids, ids])
