@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity_grammar.fit(docs.join(labels, "doc_id"))
+    model = toxicity_grammar.fit_to_labels(docs, labels)
     return toxicity_grammar.score(docs.select("doc_id", "text"), model).select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),

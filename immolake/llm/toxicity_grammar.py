@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immolake.llm.texts import steps, stored
+from immolake.llm.texts import id_and_text, steps, stored
 from immolake.session import ship_package
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
@@ -137,6 +137,18 @@ def _terms(text: str) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in _STEMS if len(w) > n}
 
 
+def _drawn(rows: DataFrame, key: str, sample_rows: int, seed: int) -> tuple[DataFrame, dict[int, int], dict[int, float]]:
+    """Rows labelled ``toxic``, thinned by a hash of ``key`` to about ``sample_rows`` a label; rows and share drawn per label."""
+    rows = rows.where("toxic in (0, 1)")
+    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    share = {label: min(1.0, sample_rows / n) for label, n in sizes.items()}
+    place = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30))
+    kept = F.lit(False)
+    for label, part in share.items():
+        kept = kept | ((F.col("toxic") == label) & (place < int(part * (1 << 30))))
+    return rows.where(kept), sizes, share
+
+
 def fit(labelled: DataFrame, sample_rows: int = 12_000, seed: int = 0) -> ToxicityModel:
     """Learn insult weights and the score from rows of ``text`` and ``toxic`` (0 or 1).
 
@@ -145,16 +157,22 @@ def fit(labelled: DataFrame, sample_rows: int = 12_000, seed: int = 0) -> Toxici
     NULL label are ignored.  Without both labels, no word is an insult and
     every text scores 0.5 or its share of toxic labels.
     """
-    rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int")).where("toxic in (0, 1)")
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    share = {label: min(1.0, sample_rows / n) for label, n in sizes.items()}
-    place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30))
-    kept = F.lit(False)
-    for label, part in share.items():
-        kept = kept | ((F.col("toxic") == label) & (place < int(part * (1 << 30))))
-    # The first filter needs the text alone, so Spark can apply it before texts meet their labels.
-    drawn = rows.where(place < int(max(share.values(), default=0) * (1 << 30))).where(kept)
-    # All copies of a text are drawn together, so they travel as one row with a count.
+    rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
+    return _learned(*_drawn(rows, "text", sample_rows, seed))
+
+
+def fit_to_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, seed: int = 0) -> ToxicityModel:
+    """Like ``fit``, for labels kept apart from the texts, one row of ``doc_id`` and ``toxic`` per document.
+
+    About ``sample_rows`` labels of each kind are drawn first, so only their ids
+    travel, and only the texts of these documents are gathered.
+    """
+    drawn, sizes, share = _drawn(labels.select("doc_id", F.col("toxic").cast("int")), "doc_id", sample_rows, seed)
+    return _learned(id_and_text(docs).join(F.broadcast(drawn), "doc_id"), sizes, share)
+
+
+def _learned(drawn: DataFrame, sizes: dict[int, int], share: dict[int, float]) -> ToxicityModel:
+    # All copies of a text travel as one row with a count.
     sample = stored(drawn.groupBy("text", "toxic").agg(F.count(F.lit(1)).alias("copies")), "labelled")
 
     terms = F.udf(lambda text: list(_terms(text)), "array<string>")

@@ -333,6 +333,20 @@ def test_toxicity_is_learned_for_unseen_texts(spark):
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in got)
 
 
+def test_labels_kept_apart_are_drawn_before_texts(spark):
+    """Half of the clean labels are drawn; the score still keeps their base rate.  A column named like the label is no label."""
+    rng = random.Random(9)
+    # Made-up insults that share a stem.
+    rows = [(i, prose(rng, 40) + (f" grumbl{rng.choice('abcdef')}x." if i % 9 == 0 else ""), "x") for i in range(900)]
+    docs = spark.createDataFrame([*rows, (900, None, None)], "doc_id bigint, text string, toxic string")
+    labels = spark.createDataFrame([(i, int(i % 9 == 0)) for i in range(900)] + [(900, None), (7777, 0)], "doc_id bigint, toxic int")
+    model = toxicity_grammar.fit_to_labels(docs, labels, sample_rows=400)
+    got = toxicity_grammar.score(docs, model).collect()
+    assert all((r.toxicity >= 0.5) == (r.doc_id % 9 == 0) for r in got if r.doc_id < 900)
+    assert abs(sum(r.toxicity for r in got) - 100) < 10
+    assert toxicity_grammar.score(docs, toxicity_grammar.fit_to_labels(docs, labels.limit(0))).count() == 901
+
+
 def test_copies_of_a_labelled_text_reach_the_regression_once(spark, monkeypatch):
     rng = random.Random(10)
     # Made-up insults; one clean text fills most of the rows.
