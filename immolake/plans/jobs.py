@@ -667,7 +667,8 @@ def correct_warehouse(spark: SparkSession, tables_dir: str, warehouse: str, name
         archive.corrected_listings(_t(spark, tables_dir, p.raw_table), extract.latest_details(parsed, p.name), p).drop("changed")
         for p in (PROFILES["avito"], PROFILES["yakeey"])
     ]
-    clean = conform.union_sources(conform.clean_source_a(fixed[0]), conform.clean_source_b(fixed[1]))
+    # Dimensions and facts both read the clean rows, so these are computed once.
+    clean = conform.union_sources(conform.clean_source_a(fixed[0]), conform.clean_source_b(fixed[1])).checkpoint()
     facts = correction.correct_facts(spark, clean, warehouse, name)
     dims = {t: W.read(spark, warehouse, t) for t in W.DIMENSIONS}
     named = star.with_member_names(facts, dims).withColumns(
