@@ -313,6 +313,29 @@ def test_components_beyond_32_bits_keep_their_scores(spark):
     assert got == {(3, 1, 2, -256 * 256 * 200_000_000), (3, 2, 1, -256 * 256 * 300_000_000)}
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_blocks_of_vectors_meet_without_copies(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(threshold_topk, "CANDIDATES", 50)
+    monkeypatch.setattr(threshold_topk, "QUERIES", 10)
+    monkeypatch.setattr(threshold_topk, "QUERY_BLOCKS", 2)
+    # Few different components give many equal scores.
+    vectors = np.random.default_rng(8).integers(-2, 3, (400, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, vector array<bigint>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = threshold_topk.nearest(df, df.where("vec_id % 10 = 0"), 3)
+        got = {tuple(r) for r in found.collect()}
+        assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    expected = set()
+    for q in range(0, 400, 10):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:3]
+        expected |= {(q, n, i, -s) for n, (s, i) in enumerate(best, 1)}
+    assert got == expected
+
+
 def test_grammar_weighs_clauses():
     insult = (toxicity_grammar.INSULT, 4.0)
     sign = lambda s: (s, 3.0 if s == toxicity_grammar.THREAT else 0.0)
