@@ -18,7 +18,7 @@ from immolake import schemas
 from immolake.operators.keys import broadcast_if_small, max_id, number_rows, number_small
 from immolake.sources import files
 from immolake.sources import warehouse as W
-from immolake.session import checkpoint_root
+from immolake.session import checkpoint_root, scratch_path
 
 FACT_KEY = ("source_id", "url", "date_id")
 
@@ -235,7 +235,10 @@ def load_star(spark: SparkSession, clean: DataFrame, warehouse: str) -> DataFram
     skip stored observations and append the rest last.  Each append is guarded
     by an anti join, so a rerun, or a rerun after a crash, adds nothing twice.
     """
-    accepted, rejected = load_rejects(clean)
+    # Every step below reads the clean rows, and most only a few columns of them, so they are computed once.
+    staged = scratch_path(spark, "clean-rows")
+    clean.write.parquet(staged)
+    accepted, rejected = load_rejects(spark.read.schema(clean.schema).parquet(staged))
     keep_rejects(rejected, W.path(warehouse, W.REJECTED))
     dims = append_dimensions(spark, accepted, warehouse)
     return append_facts(spark, accepted, dims, warehouse)

@@ -52,6 +52,19 @@ def test_first_load_then_rerun_adds_nothing(spark, warehouse):
     assert W.read(spark, warehouse, W.FACTS).count() == 3
 
 
+def test_clean_rows_are_computed_once(spark, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(url):
+        computed.add(1)
+        return url
+
+    batch = clean_rows(spark, [row(f"u{i}", "2024-05-01T00-00-00+00-00.json") for i in range(6)])
+    assert star.load_star(spark, batch.withColumn("url", counted("url")), warehouse).count() == 6
+    assert computed.value == 6
+
+
 def test_second_batch_keeps_stored_ids_and_adds_members(spark, warehouse):
     star.load_star(spark, clean_rows(spark, [row("u1", "2024-05-01T00-00-00+00-00.json")]), warehouse)
     loc_before = {(r["city"], r["neighborhood"]): r["id"] for r in W.read(spark, warehouse, "location_dim").collect()}
