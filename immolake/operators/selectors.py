@@ -8,10 +8,8 @@ values in most pages are the new selectors.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from immolake.functions.page_places import agreement, placed_texts, texts_by_place
@@ -25,14 +23,10 @@ SHOWN = {SOURCE_A.name: (*SINGLE, "keys", "values", "equipments"), SOURCE_B.name
 FOUND = 0.5
 
 LISTING = ["source", "batch_file", "url"]
-PAGE = (
-    "page_id bigint, source string, url string, title string, price string, city string, time string, user string, "
+FIELDS = (
+    "title string, price string, city string, time string, user string, "
     "attributes array<struct<key: string, value: string>>, equipments array<string>"
 )
-_PAIRS = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
-_PAGE = pa.schema(
-    [("page_id", pa.int64())] + [(c, pa.string()) for c in ("source", "url", *SINGLE)] + [("attributes", _PAIRS), ("equipments", pa.list_(pa.string()))]
-)
 
 
 def known_values(raw: DataFrame, source: str) -> DataFrame:
@@ -52,24 +46,16 @@ def known_values(raw: DataFrame, source: str) -> DataFrame:
     return rows.groupBy(*LISTING).agg(F.max("known").alias("known"))
 
 
-def _fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per source and field, how well each place fits; the place NULL counts the pages with a known value."""
-    for batch in batches:
-        fit: dict[tuple, float] = defaultdict(float)
-        for i in range(batch.num_rows):
-            page = batch.slice(i, 1).to_pylist()[0]
-            places = texts_by_place(placed_texts(page["html"]))
-            for field in SHOWN.get(page["source"], ()):
-                known = [v for v in page["known"][field] or [] if v]
-                fit[page["source"], field, None] += bool(known)
-                for place, texts in places.items():
-                    gain = agreement(texts, known, field in SINGLE)
-                    if gain:
-                        fit[page["source"], field, place] += gain
-        columns = list(zip(*fit)) or [(), (), ()]
-        yield pa.record_batch(
-            [pa.array(c, pa.string()) for c in columns] + [pa.array(fit.values(), pa.float64())], ["source", "field", "selector", "fit"]
-        )
+def _fits(source: str, html: str | None, known: Row) -> list[tuple[str, str | None, float]]:
+    """Per field, how well each place of a page fits; the place NULL says whether there is a known value."""
+    places = texts_by_place(placed_texts(html))
+    fits = []
+    for field in SHOWN.get(source, ()):
+        values = [v for v in known[field] or [] if v]
+        fits.append((field, None, float(bool(values))))
+        gains = ((place, agreement(texts, values, field in SINGLE)) for place, texts in places.items())
+        fits += [(field, place, gain) for place, gain in gains if gain]
+    return fits
 
 
 def learn_selectors(pages: DataFrame, known: DataFrame) -> DataFrame:
@@ -80,8 +66,10 @@ def learn_selectors(pages: DataFrame, known: DataFrame) -> DataFrame:
     well, the one with the fewest positions and headings wins.
     """
     ship_package(pages.sparkSession)
-    lessons = pages.select(*LISTING, "html").join(known, LISTING).select("source", "html", "known")
-    fits = lessons.mapInArrow(_fits, "source string, field string, selector string, fit double")
+    lessons = pages.select(*LISTING, "html").join(known, LISTING)
+    # Pages are large, so they are passed in small groups, not in Arrow batches of thousands.
+    page_fits = F.udf(_fits, "array<struct<field: string, selector: string, fit: double>>", useArrow=False)
+    fits = lessons.select("source", F.inline(page_fits("source", "html", "known")))
     total = fits.groupBy("source", "field", "selector").agg(F.round(F.sum("fit"), 6).alias("fit"))
     path = F.regexp_replace("selector", r"^\.[^ ]*", "")
     # A heading says more than a position, which changes when a section is missing.
@@ -119,14 +107,9 @@ def read_pages(pages: DataFrame, selectors: DataFrame) -> DataFrame:
         places[r["source"]][r["field"]] = r["selector"]
     places = dict(places)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                page = batch.slice(i, 1).to_pylist()[0]
-                html = page.pop("html")
-                yield pa.RecordBatch.from_pylist([page | _read(html, places.get(page["source"], {}))], schema=_PAGE)
-
-    return pages.select("page_id", "source", "url", "html").mapInArrow(read, PAGE)
+    # In small groups, as above.  Called nondeterministic, so that a filter on its fields doesn't have pages read twice.
+    read = F.udf(lambda source, html: _read(html, places.get(source, {})), FIELDS, useArrow=False).asNondeterministic()
+    return pages.select("page_id", "source", "url", read("source", "html").alias("page")).select("page_id", "source", "url", "page.*")
 
 
 def relearn(lessons: DataFrame, raw_a: DataFrame, raw_b: DataFrame, pages: DataFrame, path: str) -> DataFrame:

@@ -60,3 +60,12 @@ def test_fields_not_on_the_pages_are_reported(spark):
     found = {r["field"]: r["selector"] for r in learned(spark, rows, [("avito", "b", f"u{i}", page(i)) for i in range(6)]).collect()}
     assert found["user"] is None and found["equipments"] == '.e > p under "Offers"' and len(found) == 8
     assert learned(spark, rows, [("avito", "b", "unknown", page(1))]).collect() == []
+
+
+def test_pages_are_read_without_batches_of_thousands(spark):
+    rows = [known(i) for i in range(3)]
+    found = learned(spark, rows, [("avito", "b", f"u{i}", page(i)) for i in range(3)])
+    pages = spark.createDataFrame([(1, "avito", "u", page(7))], "page_id long, source string, url string, html string")
+    for frame in (found, selectors.read_pages(pages, found)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "Arrow" not in plan
