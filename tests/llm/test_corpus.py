@@ -290,6 +290,29 @@ def test_segmentations_come_up_by_weight():
     assert max(share) - min(share) < 0.05 and len(found) > 3
 
 
+def test_short_words_filtered_together_have_the_lattices_of_single_ones():
+    lattices = piece_sampling.PieceLattices(f"{FOLDER}/piece_bpe_32k.model", 1.0)
+    words = [" the", " ", " naïve", " 漢字🙂", " \0", " internationalisation", " " + "\ue000" * 25]
+    node, single = 5, ([], [], [])
+    for word in words:
+        lattices._filter(word, node, *single)
+        node += len(word) + 1
+    *together, large = lattices._filter_short(words, 5)
+    assert large.tolist() == [True] * 6 + [False]
+    size = sum(source < node - len(words[-1]) - 1 for source in single[1])
+    assert [x[:size].tolist() for x in together] == [x[:size] for x in single]
+
+
+def test_remembered_lattices_are_bounded_by_their_ways(monkeypatch):
+    monkeypatch.setattr(piece_sampling, "WAYS", 1000)
+    lattices = piece_sampling.PieceLattices(f"{FOLDER}/piece_bpe_32k.model", 1.0)
+    for i in range(8):
+        text = f"{i}withoutspaces" * 40
+        ids, counts = lattices.sample(pa.array([text]), np.array([i]))
+        assert lattices.decode(pa.ListArray.from_arrays(pa.array([0, counts[0]], pa.int32()), pa.array(ids))).to_pylist() == [text]
+    assert len(lattices._words) < 8
+
+
 def test_top_scores_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(300, 8)).round(1)
