@@ -263,6 +263,19 @@ def test_packing_places_every_id_once(spark, docs, rows):
         assert p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length].tobytes()) and p.doc_tokens == len(ids)
 
 
+def test_cells_are_projections_of_trigrams():
+    texts = ["", "a", "ab", "made-up words " * 40, "ééé"]
+    signs = np.random.default_rng(7).integers(0, 2, (curve_packing.DIMENSIONS, 1 << 16)) * 2 - 1
+    data = "".join(texts).encode() + b"\0\0"
+    at = 0
+    for text, cells in zip(texts, curve_packing.text_cells(pa.array(texts)).T):
+        size = len(text.encode())
+        grams = [int.from_bytes(data[i : i + 3], "little") * 2654435769 % 2**32 >> 16 for i in range(at, at + size)]
+        mean = signs[:, grams].sum(axis=1) / max(size, 1)
+        assert cells.tolist() == np.clip((mean + 0.4) / 0.8 * 1024, 0, 1023).astype(int).tolist()
+        at += size
+
+
 def test_hilbert_neighbours_are_neighbours_in_space():
     grid = np.stack(np.meshgrid(np.arange(8), np.arange(8), np.arange(8))).reshape(3, -1)
     keys = curve_packing.hilbert_keys(grid, bits=3)
