@@ -294,6 +294,17 @@ def test_sampled_pieces_decode_to_the_text_and_repeat(spark, docs, rows):
     assert other != first
 
 
+def test_decoding_takes_no_python_worker(spark):
+    model = f"{FOLDER}/piece_bpe_32k.model"
+    texts = ["", "  made-up  words\n", "naïve 🙂 \t über", "a\0b"]
+    ids, counts = piece_sampling.lattices(model, 1.0).sample(pa.array(texts), np.arange(4))
+    pieces = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    rows = list(enumerate([*pieces, None, [*pieces[1], None]]))
+    decoded = piece_sampling.decode(spark.createDataFrame(rows, "doc_id bigint, pieces array<int>"), model)
+    assert [r.text for r in decoded.orderBy("doc_id").collect()] == [*texts, None, None]
+    assert "EvalPython" not in decoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_segmentations_come_up_by_weight():
     lattices = piece_sampling.PieceLattices(f"{FOLDER}/piece_bpe_32k.model", 0.0)
     ids, counts = lattices.sample(pa.array(["the"] * 4000), np.arange(4000))
