@@ -125,6 +125,23 @@ def test_digests_travel_once_per_shard(spark, monkeypatch, tmp_path):
     assert all(entries == shards for entries, shards in groups)
 
 
+def test_long_texts_are_searched_in_small_steps(spark, monkeypatch, tmp_path):
+    rng, anchors, folder = random.Random(12), repeated_strings._Anchors, str(tmp_path)
+
+    def noted(texts: pa.Array, length: int):
+        with open(f"{folder}/{os.urandom(8).hex()}", "w") as file:
+            file.write(str(sum(len(t.as_py()) for t in texts)))
+        return anchors(texts, length)
+
+    monkeypatch.setattr(repeated_strings, "_Anchors", noted)
+    passage = rng.randbytes(300).hex()
+    texts = [(i, rng.randbytes(50_000).hex() + passage) for i in range(30)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert repeated_strings.remove_repeats(docs).where("n_removed >= 600").count() == 30
+    # Arrays beside the text take many times its size.
+    assert max(int(p.read_text()) for p in tmp_path.iterdir()) <= 1 << 20
+
+
 def test_pipeline_cuts_shared_passages_but_no_license_lines(spark):
     rng = random.Random(9)
     # Made-up passage of 51 short words, well under 400 bytes.
