@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from immolake.llm import curve_packing, repeated_strings, similarity_join, toxicity_grammar
 from immolake.llm.digest_index import DigestIndex
-from immolake.llm.texts import documents, stored
+from immolake.llm.texts import documents, split_by, stored
 
 #: Documents that score at least this much are rejected.
 TOXIC = 0.5
@@ -42,7 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """One document per group of near copies."""
     groups = similarity_join.near_duplicates(docs)
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    doubtful, kept = split_by(docs, dropped, "doc_id")
+    return doubtful.join(dropped, "doc_id", "left_anti").select(*docs.columns).union(kept.select(*docs.columns))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from immolake.llm import (
     curve_packing,
+    nodes,
     paragraph_dedup,
     piece_sampling,
     repeated_strings,
@@ -30,6 +31,7 @@ from immolake.llm.components import components
 from immolake.llm.digest_index import DigestIndex
 from immolake.llm.encoding import WordEncoder
 from immolake.llm.suffix_arrays import common_prefixes, suffix_array, words_at
+from immolake.llm.texts import chosen, split_by, stored
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORDS = "river stone maple cloud amber violet copper meadow harbor lantern Éclair naïve über día".split()
@@ -195,6 +197,32 @@ def test_near_duplicates_match_all_pairs(spark, docs, rows, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_rows_are_told_apart_before_a_join(spark):
+    ids = "cast(if(id % 7 = 0, null, id * 977) as bigint) as doc_id"
+    docs, wanted = spark.range(5000).selectExpr(ids, "id"), spark.range(0, 5000, 50).selectExpr(ids)
+    doubtful, others = split_by(docs, wanted, "doc_id")
+    expected = {i for i in range(0, 5000, 50) if i % 7}
+    assert {r.id for r in chosen(docs, wanted, "doc_id").collect()} == expected
+    assert expected <= {r.id for r in doubtful.collect()} and doubtful.count() + others.count() == 5000
+    assert doubtful.where("doc_id is not null").count() < 2 * len(expected)
+
+
+def test_members_of_nodes_move_once(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(nodes, "stored", noted)
+    members = spark.range(60).selectExpr("id % 25 as node", "id", "10L as n", "0L as bits", "if(id = 52, 2L, 1L) as copies")
+    pairs, large = nodes.node_pairs(members.union(members.selectExpr("99L", "id", "n", "bits", "copies")), 80)
+    small = {(a, b) for a in range(60) for b in range(a + 1, 60) if a % 25 == b % 25}
+    star = {(min(i, 52), max(i, 52)) for i in range(60) if i != 52}
+    assert {tuple(r) for r in pairs.collect()} == small | star and large.count() == 60
+    assert plans["nodes"].count("Exchange hashpartitioning") == 1
+
+
 def test_large_group_of_near_copies_is_one_component(spark):
     rng = random.Random(3)
     base = prose(rng, 100).split()
