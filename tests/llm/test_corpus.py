@@ -231,6 +231,23 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_lines_move_once_and_unique_near_copies_are_found(spark, monkeypatch):
+    rng, plans = random.Random(13), {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(nodes, "stored", noted)
+    # Made-up lines: changed words keep every passage of 32 words different, so only similarity ties the two lines.
+    line = prose(rng, 300).split()
+    near = [w if i % 30 else "changed" for i, w in enumerate(line)]
+    texts = [(i, prose(rng, 80)) for i in range(20)] + [(30, " ".join(line)), (31, "Title\n" + " ".join(near))]
+    got = paragraph_dedup.remove_repeated_paragraphs(spark.createDataFrame(texts, "doc_id bigint, text string"), percent=60)
+    assert {r.doc_id: r.text for r in got.collect()} == dict(texts) | {31: "Title\n"}
+    assert plans["nodes"].count("Exchange hashpartitioning") == 1
+
+
 def test_repeated_paragraphs_lose_later_copies(spark):
     rng = random.Random(4)
     passage, line = prose(rng, 51), prose(rng, 60)
