@@ -1,20 +1,24 @@
 """Lenient text-to-number parsing and attribute lookups as native column expressions.
 
-All helpers return ``Column`` objects built from Spark built-ins, so they run
-inside whole-stage codegen and never leave the JVM.
+All helpers return ``Column`` objects built from Spark built-ins, so they
+never leave the JVM.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The three space characters found inside scraped numbers:
 # ASCII space, no-break space U+00A0 and narrow no-break space U+202F.
-SPACE_CLASS = "[ \u00a0\u202f]"
+SPACES = " \u00a0\u202f"
+SPACE_CLASS = f"[{SPACES}]"
 
 # Optional sign, digits, optional dot and digits; group 1 is the integer part.
-_INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
+_INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?"
 
 
 def col_of(c: Column | str) -> Column:
@@ -23,34 +27,35 @@ def col_of(c: Column | str) -> Column:
 
 def trim_spaces(c: Column | str) -> Column:
     """Trim ASCII, U+00A0 and U+202F spaces at both ends."""
-    return F.regexp_replace(col_of(c), f"^{SPACE_CLASS}+|{SPACE_CLASS}+\\z", "")
+    return F.btrim(col_of(c), F.lit(SPACES))
 
 
 def strip_spaces(c: Column | str) -> Column:
     """Remove every ASCII, U+00A0 and U+202F space."""
-    return F.regexp_replace(col_of(c), SPACE_CLASS, "")
+    return F.translate(col_of(c), SPACES, "")
 
 
-def to_int(c: Column | str) -> Column:
+def to_int(c: Column | str, unit: str = "") -> Column:
     """Lenient integer cast.
 
     Trims spaces; if the rest is an optional sign, digits and an optional
-    fraction, returns the integer part, else NULL.  Values outside the 32-bit
+    fraction, returns the integer part, else NULL.  A ``unit`` may follow
+    directly, as a pattern without groups.  Values outside the 32-bit
     range are NULL rather than an error, whatever the ANSI setting.
     """
-    digits = F.regexp_extract(trim_spaces(c), _INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return F.regexp_extract(trim_spaces(c), rf"{_INTEGER_TEXT}(?:{unit})?\z", 1).try_cast("int")
 
 
 def attribute(attributes: Column | str, key: str) -> Column:
     """Value of the last ``(key, value)`` pair whose key equals ``key`` exactly.
 
-    Built from ``array_position`` over the reversed key array, which compiles
-    into whole-stage code (a lambda-based ``filter`` would be interpreted).
+    Built from ``array_position`` over the reversed key array, which is compiled
+    (a lambda-based ``filter`` would be interpreted) and shared by all keys of a row.
     """
     attrs = col_of(attributes)
     from_end = F.array_position(F.reverse(attrs.getField("key")), F.lit(key))
-    return F.when(from_end > 0, F.try_element_at(F.reverse(attrs.getField("value")), from_end.cast("int")))
+    # A missing key has position 0; the index before it gives NULL.
+    return F.get(F.reverse(attrs.getField("value")), from_end - 1)
 
 
 def is_empty(c: Column, dtype: str) -> Column:
@@ -61,10 +66,14 @@ def is_empty(c: Column, dtype: str) -> Column:
 
 
 def contains_any(labels: Column | str, wanted: tuple[str, ...]) -> Column:
-    """True when the list holds any wanted label, False when not, NULL for a NULL list."""
-    labels = col_of(labels)
-    hit = F.arrays_overlap(labels, F.array(*[F.lit(w) for w in wanted]))
-    return F.when(labels.isNotNull(), F.coalesce(hit, F.lit(False)))
+    """True when the list holds any wanted label, False when not, NULL for a NULL list.
+
+    NULL labels are left out first.  As that takes a lambda, Spark compiles a
+    projection with such a column into many small methods instead of one, which for
+    a whole cleaning step would be too long for the JIT and run interpreted.
+    """
+    known = F.array_compact(col_of(labels))
+    return reduce(or_, [F.array_contains(known, w) for w in wanted])
 
 
 def last_per_key(pairs: Column | str) -> Column:

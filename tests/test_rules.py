@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from immolake import schemas
 from immolake.functions import listings as L
 from immolake.functions.text import attribute, last_per_key, to_int
+from immolake.operators import conform
 from immolake.profiles import SOURCE_A, SOURCE_B
 
 NBSP = " "
@@ -118,6 +119,22 @@ def test_flags(spark):
     assert b[2]["bool_heating"] == 1 and b[2]["bool_parking"] == 1 and sum(b[2]) == 2
 
 
+def test_flags_of_lists_with_null_labels(spark):
+    df = spark.createDataFrame([([None, "Ascenseur"],), ([None],), ([],)], "equipments array<string>")
+    for profile in (SOURCE_A, SOURCE_B):
+        rows = df.select(*L.amenity_flags(profile)).collect()
+        assert [r["bool_elevator"] for r in rows] == [1, 0, 0] and [sum(r) for r in rows] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("clean, schema", [(conform.clean_source_a, schemas.RAW_A), (conform.clean_source_b, schemas.RAW_B)])
+def test_cleaning_compiles_to_methods_within_the_jit_limit(spark, tmp, clean, schema):
+    spark.createDataFrame([], schema).write.parquet(f"{tmp}/raw")
+    plan = clean(spark.read.schema(schema).parquet(f"{tmp}/raw"))._jdf.queryExecution().executedPlan()
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    # Longer methods are never compiled by the JVM and run interpreted.
+    assert all(stages.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(stages.size()))
+
+
 def test_relative_time(spark):
     anchor = dt.datetime(2024, 11, 30, 14, 44, 37)
     texts = ["il y a 10 mois", "il y a 5 ans", "il y a 6 minutes", "il y a 1 heure et plus", "hier", "Il y a 3 jours", "", None,
