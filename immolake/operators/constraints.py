@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CONSTRAINTS = "table_name string, kind string, columns string, target string, low double, high double, broken bigint"
-# Column sets examined in one pass over a table.
+# Column sets counted in one pass over a table.
 AT_ONCE = 200
+# Column sets estimated in one pass.  From 128 groups on, Spark by default sorts all
+# rows to fill sketches (spark.sql.objectHashAggregate.sortBased.fallbackThreshold).
+ESTIMATED_AT_ONCE = 100
 # Sketches of 2 to this power registers estimate distinct counts with a standard error of 0.8 %.
 SKETCH_SIZE = 14
 # A set is ruled out only if its estimate is more than ten such errors too low.
@@ -33,8 +36,8 @@ def _distinct(df: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ...
 
 def _estimated(df: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
     found: dict[tuple[str, ...], int] = {}
-    for at in range(0, len(sets), AT_ONCE):
-        part = sets[at : at + AT_ONCE]
+    for at in range(0, len(sets), ESTIMATED_AT_ONCE):
+        part = sets[at : at + ESTIMATED_AT_ONCE]
         counts = _digests(df, part).groupBy("i").agg(F.hll_sketch_estimate(F.hll_sketch_agg("h1", SKETCH_SIZE)).alias("n"))
         found |= {part[r["i"]]: r["n"] for r in counts.collect()}
     return found

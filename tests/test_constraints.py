@@ -38,3 +38,15 @@ def test_finds_what_trying_finds(spark):
     bounds = {(r["table_name"], r["columns"]): (r["low"], r["high"], r["broken"]) for r in found if r["kind"] == "range"}
     assert bounds == {("facts", "a"): (0, 96, 0), ("facts", "b"): (1, 8, 0), ("facts", "d"): (0, 2, 0), ("facts", "x"): (0, 199, 0), ("dim", "id"): (1, 3, 0)}
     assert constraints.discover_constraints({"empty": empty}).collect() == []
+
+
+def test_estimates_fill_sketches_without_sorting_rows(spark, monkeypatch):
+    passes = []
+    digests = constraints._digests
+    monkeypatch.setattr(constraints, "_digests", lambda df, sets: passes.append(len(sets)) or digests(df, sets))
+    names = [f"c{i}" for i in range(21)]
+    df = spark.range(50).selectExpr(*[f"id % {i + 1} AS {c}" for i, c in enumerate(names)])
+    sets = list(combinations(names, 2))
+    found = constraints._estimated(df, sets)
+    assert set(found) == set(sets) and sum(passes) == len(sets)
+    assert max(passes) < int(spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold"))
